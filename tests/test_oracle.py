@@ -1,0 +1,22 @@
+"""Every job that has a DuckDB statement returns exactly its rows."""
+
+import pytest
+
+from tests.frames import diff, duck, rows_of_duck, rows_of_spark
+from yieldlens.plans import jobs, oracle_sql
+
+NAMES = oracle_sql.names()
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_duckdb(spark, sf001, con, name):
+    df = getattr(jobs, name)(spark, sf001)
+    got = rows_of_spark(df)
+    want = rows_of_duck(con, oracle_sql.statement(name))
+    assert df.columns == [d[0] for d in con.execute(oracle_sql.statement(name)).description]
+    assert got == want, diff(got, want)

@@ -1,0 +1,41 @@
+"""DuckDB statements that state what the jobs return, used to test them.
+
+Each statement reads the input tables as views named test_events,
+landing_lines, chip_families and fab_codes.  Statements over curated rows
+start from the shared curated-rows definition.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_SQL_DIR = resources.files("yieldlens.plans") / "sql"
+
+# Statements written against the curated rows rather than the raw tables.
+_ON_CURATED_PREFIX = "-- on: curated_rows"
+
+
+def _load(name: str) -> str:
+    return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def statement(name: str) -> str:
+    """The full DuckDB statement for a job."""
+    body = _load(name)
+    if body.startswith(_ON_CURATED_PREFIX):
+        return _load("curated_rows").rstrip().rstrip(";") + "\n" + body
+    return body
+
+
+def names() -> list[str]:
+    return sorted(
+        p.name[:-4] for p in _SQL_DIR.iterdir() if p.name.endswith(".sql") and p.name != "curated_rows.sql"
+    )
+
+
+class _Statements(dict):
+    def __init__(self):
+        super().__init__((n, statement(n)) for n in names())
+
+
+ORACLE_SQL = _Statements()
