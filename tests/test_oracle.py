@@ -1,4 +1,7 @@
-"""Every job that has a DuckDB statement returns exactly its rows."""
+"""Every job that has a DuckDB statement returns exactly its rows, on the
+regular tables and on the small tables with nulls and repeated keys."""
+
+import os
 
 import pytest
 
@@ -6,17 +9,22 @@ from tests.frames import diff, duck, rows_of_duck, rows_of_spark
 from yieldlens.plans import jobs, oracle_sql
 
 NAMES = oracle_sql.names()
+FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def cons(data_root):
+    return {f: duck(os.path.join(data_root, f)) for f in FOLDERS}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_duckdb(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_matches_duckdb(spark, data_root, cons, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    con = cons[folder]
+    sql = oracle_sql.statement(name)
+    df = getattr(jobs, name)(spark, data_dir)
     got = rows_of_spark(df)
-    want = rows_of_duck(con, oracle_sql.statement(name))
-    assert df.columns == [d[0] for d in con.execute(oracle_sql.statement(name)).description]
+    want = rows_of_duck(con, sql)
+    assert df.columns == [d[0] for d in con.execute(sql).description]
     assert got == want, diff(got, want)

@@ -12,7 +12,9 @@ from importlib import resources
 _SQL_DIR = resources.files("yieldlens.plans") / "sql"
 
 # Statements written against the curated rows rather than the raw tables.
-_ON_CURATED_PREFIX = "-- on: curated_rows"
+_ON_PREFIX = "-- on: "
+# Shared definitions that other statements start from.
+_BASES = ("curated_rows", "raw_flags")
 
 
 def _load(name: str) -> str:
@@ -22,14 +24,15 @@ def _load(name: str) -> str:
 def statement(name: str) -> str:
     """The full DuckDB statement for a job."""
     body = _load(name)
-    if body.startswith(_ON_CURATED_PREFIX):
-        return _load("curated_rows").rstrip().rstrip(";") + "\n" + body
+    if body.startswith(_ON_PREFIX):
+        base = body.splitlines()[0][len(_ON_PREFIX):].strip()
+        return _load(base).rstrip().rstrip(";") + "\n" + body
     return body
 
 
 def names() -> list[str]:
     return sorted(
-        p.name[:-4] for p in _SQL_DIR.iterdir() if p.name.endswith(".sql") and p.name != "curated_rows.sql"
+        p.name[:-4] for p in _SQL_DIR.iterdir() if p.name.endswith(".sql") and p.name[:-4] not in _BASES
     )
 
 
