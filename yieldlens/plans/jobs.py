@@ -8,22 +8,31 @@ the same report functions run on the stored curated table.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldlens.operators.enrich import with_family
+from yieldlens.operators.validate import with_valid
 from yieldlens.operators.validate import rejects as reject_rows
 from yieldlens.operators.validate import validate as valid_rows
+from yieldlens.plans import curation, daily_run, summary
 from yieldlens.plans import data_quality as dq
 from yieldlens.plans import reports as R
 from yieldlens.plans.inputs import Inputs as _Inputs
-from yieldlens.session import use_utc
+from yieldlens.schema import RAW_SCHEMA
+from yieldlens.session import new_run_dir, use_utc
+from yieldlens.sources import landing, sinks, tables
+from yieldlens.sources.tables import read_curated
 
 # Default plants and test dates of the pruned yield report.
 PRUNED_FABS = ["ORCHID_N5"]
 PRUNED_FIRST = date(2026, 5, 10)
 PRUNED_LAST = date(2026, 5, 12)
+# Landing days after this date are the new days of the summary refresh.
+SUMMARY_NEW_AFTER = date(2026, 5, 24)
 
 
 def Inputs(spark: SparkSession, data_dir: str) -> _Inputs:
@@ -201,3 +210,164 @@ def chip_test_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_unit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reference_unit_drift(_curated(spark, data_dir))
+
+
+# --- landing lines -------------------------------------------------------------
+
+def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.scan_lines(Inputs(spark, data_dir).landing_lines)
+
+
+def scan_partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.files_of_lines(Inputs(spark, data_dir).landing_lines)
+
+
+def landing_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.unknown_keys(Inputs(spark, data_dir).landing_lines)
+
+
+def landing_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_errors(Inputs(spark, data_dir).landing_lines)
+
+
+# --- jobs that write -----------------------------------------------------------
+
+def _run_dir(spark: SparkSession, label: str) -> str:
+    return new_run_dir(spark, label)
+
+
+def curate_test_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the raw events into a fresh curated table and read it back."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "curate")
+    curation.curate(spark, i.raw, i.families, i.fabs, f"{run}/curated", f"{run}/dead_letters")
+    return read_curated(spark, f"{run}/curated")
+
+
+def curate_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the landing lines, curate them and read the table back."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "curate-landing")
+    raw = landing.scan_lines(i.landing_lines)
+    curation.curate(spark, raw, i.families, i.fabs, f"{run}/curated", f"{run}/dead_letters")
+    return read_curated(spark, f"{run}/curated")
+
+
+def dead_letter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append this run's distinct rejects to a dead-letter folder and read
+    back what it added."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "dead-letters")
+    _, written = curation.quarantine(with_valid(i.raw, i.fabs), f"{run}/dead_letters")
+    if written == 0:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return sinks.read_dead_letters(spark, f"{run}/dead_letters")
+
+
+def curate_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate twice into the same locations; return the dead letters, which
+    hold each distinct reject once per run."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "rerun")
+    for _ in range(2):
+        curation.curate(spark, i.raw, i.families, i.fabs, f"{run}/curated", f"{run}/dead_letters")
+    return sinks.read_dead_letters(spark, f"{run}/dead_letters")
+
+
+def curate_incremental_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate one landing day per run, oldest first, and read the table."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "by-day")
+    curation.curate_by_day(spark, i.raw, i.families, i.fabs, f"{run}/curated", f"{run}/dead_letters")
+    return read_curated(spark, f"{run}/curated")
+
+
+def require_raw_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fail on a missing or empty raw input, else count its rows."""
+    use_utc(spark)
+    path = tables.table_path(data_dir, "test_events")
+    raw = curation.require_input(spark, path, lambda p: spark.read.schema(RAW_SCHEMA).parquet(p))
+    return raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+
+
+def curated_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate, register the table by name and list its partitions."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "partitions")
+    curation.curate(spark, i.raw, i.families, i.fabs, f"{run}/curated", f"{run}/dead_letters")
+    table = daily_run.register_curated(spark, _table_name("curated"), f"{run}/curated")
+    return table.groupBy("fab", "event_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def export_fab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "export")
+    return daily_run.export_fab_summary(spark, i.curated, f"{run}/result")
+
+
+def refresh_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run over the raw events table."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "daily-run")
+    return daily_run.refresh_and_summarize(
+        spark,
+        tables.table_path(data_dir, "test_events"),
+        f"{run}/curated",
+        f"{run}/dead_letters",
+        f"{run}/result",
+        _table_name("chip_tests"),
+        i.families,
+        i.fab_codes,
+    )
+
+
+def land_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw events as JSON lines by day and read them back."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "landing")
+    sinks.write_raw_json(i.raw, f"{run}/chip_tests")
+    return sinks.read_raw_json(spark, f"{run}/chip_tests")
+
+
+def daily_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the daily summary table from the curated rows."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "summary")
+    return summary.create_daily_summary(spark, i.curated, _table_name("daily_yield_summary"), f"{run}/summary")
+
+
+def summary_fab_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard read of the daily summary over every dated row."""
+    return summary.summary_fab_yield(summary.daily_summary_rows(_curated(spark, data_dir)))
+
+
+def refresh_daily_summary(spark: SparkSession, data_dir: str, new_after: date = SUMMARY_NEW_AFTER) -> DataFrame:
+    """Build the summary over the landing days up to `new_after`, merge the
+    later days into the curated table one at a time, then rebuild only the
+    summary dates they touched."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "refresh-summary")
+    cur_path, dlq = f"{run}/curated", f"{run}/dead_letters"
+    days = curation.landing_days(i.raw)
+    old = [d for d in days if d <= new_after]
+    new = [d for d in days if d > new_after]
+    for d in old:
+        curation.curate_day(spark, curation.of_landing_day(i.raw, d), i.families, i.fabs, cur_path, dlq)
+    name = _table_name("daily_yield_summary")
+    summary.create_daily_summary(spark, read_curated(spark, cur_path), name, f"{run}/summary")
+    for d in new:
+        curation.curate_day(spark, curation.of_landing_day(i.raw, d), i.families, i.fabs, cur_path, dlq)
+    return summary.refresh_daily_summary(spark, read_curated(spark, cur_path), name, f"{run}/summary", new)
+
+
+def pruned_fab_day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate, then report on chosen plants and dates from the stored table,
+    reading only their partitions."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "pruned")
+    curation.curate(spark, i.raw, i.families, i.fabs, f"{run}/curated", f"{run}/dead_letters")
+    return R.pruned_fab_day_yield(read_curated(spark, f"{run}/curated"), PRUNED_FABS, PRUNED_FIRST, PRUNED_LAST)
+
+
+def _table_name(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:10]}"
