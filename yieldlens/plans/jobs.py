@@ -18,7 +18,7 @@ from yieldlens.operators.enrich import with_family
 from yieldlens.operators.validate import with_valid
 from yieldlens.operators.validate import rejects as reject_rows
 from yieldlens.operators.validate import validate as valid_rows
-from yieldlens.plans import curation, daily_run, summary
+from yieldlens.plans import curation, daily_run, estimates, summary
 from yieldlens.plans import data_quality as dq
 from yieldlens.plans import reports as R
 from yieldlens.plans.inputs import Inputs as _Inputs
@@ -371,3 +371,25 @@ def pruned_fab_day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+# --- estimates -----------------------------------------------------------------
+
+def approx_distinct_chips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_chips(_curated(spark, data_dir))
+
+
+def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_measurement_quantiles(_curated(spark, data_dir))
+
+
+def approx_top_failing_chips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_failing_chips(_curated(spark, data_dir))
+
+
+def sampled_fab_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sampled_fab_yield(_curated(spark, data_dir))
+
+
+def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.failure_risk_model(_curated(spark, data_dir))
