@@ -62,6 +62,22 @@ def check_columns(known_fabs: Iterable[str]) -> dict[str, Column]:
     }
 
 
+def filter_predicate(known_fabs: Iterable[str]) -> Column:
+    """The five checks as a filter condition.
+
+    In a filter a NULL result already drops the row, so the checks are left
+    bare; Spark then pushes the NULL, range and IN parts into the scan.
+    """
+    known_fabs = list(known_fabs)
+    return (
+        F.col("event_id").isNotNull()
+        & F.col("chip_id").rlike(CHIP_ID_PATTERN)
+        & F.col("measurement").isNotNull()
+        & (F.col("measurement") >= F.lit(MIN_MEASUREMENT))
+        & (F.col("fab").isin(known_fabs) if known_fabs else F.lit(False))
+    )
+
+
 def is_valid(known_fabs: Iterable[str]) -> Column:
     """Conjunction of the five checks; never NULL."""
     checks = list(check_columns(known_fabs).values())

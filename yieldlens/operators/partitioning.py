@@ -1,0 +1,30 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes(text: str) -> int:
+    text = text.strip().lower()
+    digits = text.rstrip("kmgb")
+    return int(digits) * _UNITS[text[len(digits):]]
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than there are cores.
+
+    A large table arrives in many splits and is returned unchanged; a small
+    one stored as a single row group would otherwise be parsed and validated
+    by one task, so it is redistributed round-robin first.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= split_bytes * target:
+        return df
+    return df.repartition(target)

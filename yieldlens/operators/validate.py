@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.functions.quality import check_columns
+from yieldlens.functions.quality import check_columns, filter_predicate
 from yieldlens.schema import RAW_COLUMNS
 from yieldlens.sources.tables import bounded_values
 
@@ -22,9 +22,9 @@ class FabDomain:
     left-semi style join instead, so nothing unbounded is sent to the driver.
     """
 
-    def __init__(self, fab_codes: DataFrame):
+    def __init__(self, fab_codes: DataFrame, values: list[str] | None = None):
         self.fab_codes = fab_codes.select("fab")
-        self.values = bounded_values(self.fab_codes, "fab")
+        self.values = values if values is not None else bounded_values(self.fab_codes, "fab")
 
     def flag(self, df: DataFrame, name: str = "fab_ok") -> DataFrame:
         if self.values is not None:
@@ -66,13 +66,8 @@ def validate(raw: DataFrame, fabs: FabDomain) -> DataFrame:
     With an inlined plant list the whole predicate is a plain filter, so the
     NULL, range and IN parts are pushed down to the scan.
     """
-    pred = fabs.predicate()
-    if pred is not None:
-        checks = check_columns(fabs.values)
-        cond = None
-        for c in checks.values():
-            cond = c if cond is None else cond & c
-        return raw.where(cond)
+    if fabs.values is not None:
+        return raw.where(filter_predicate(fabs.values))
     return with_valid(raw, fabs).where("valid").drop("valid")
 
 

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldlens.operators.enrich import curated_rows
+from yieldlens.operators.partitioning import ensure_parallelism
 from yieldlens.operators.validate import FabDomain, validate
 from yieldlens.sources import tables
 
@@ -26,11 +27,11 @@ class Inputs:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return tables.read_test_events(self.spark, self.data_dir)
+        return ensure_parallelism(tables.read_test_events(self.spark, self.data_dir))
 
     @cached_property
     def landing_lines(self) -> DataFrame:
-        return tables.read_landing_lines(self.spark, self.data_dir)
+        return ensure_parallelism(tables.read_landing_lines(self.spark, self.data_dir))
 
     @cached_property
     def families(self) -> DataFrame:
@@ -42,7 +43,8 @@ class Inputs:
 
     @cached_property
     def fabs(self) -> FabDomain:
-        return FabDomain(self.fab_codes)
+        rows = tables.lookup_rows(self.spark, tables.table_path(self.data_dir, "fab_codes"), ["fab"])
+        return FabDomain(self.fab_codes, sorted({r.fab for r in rows if r.fab is not None}))
 
     @cached_property
     def valid(self) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.schema import CURATED_SCHEMA, RAW_SCHEMA
+from yieldlens.schema import CURATED_SCHEMA, LANDING_LINE_SCHEMA, RAW_SCHEMA
 
 # Largest lookup list that is inlined into a query as literal values.  The
 # plant list and the product list are a handful of rows; a longer list is
@@ -28,22 +28,72 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_test_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw test events with the landing-directory columns."""
-    return read_table(spark, data_dir, "test_events").select(
-        *[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields]
-    )
+    """Typed raw test events with the landing-directory columns, read with
+    the fixed schema (no footer inference)."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "test_events"))
 
 
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_lines").select("path", "line_no", "line")
+    return spark.read.schema(LANDING_LINE_SCHEMA).parquet(table_path(data_dir, "landing_lines"))
 
 
 def read_chip_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "chip_families").select("chip_type", "family", "launch_year")
+    return read_lookup(spark, table_path(data_dir, "chip_families"), ["chip_type", "family", "launch_year"])
 
 
 def read_fab_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fab_codes").select("fab")
+    return read_lookup(spark, table_path(data_dir, "fab_codes"), ["fab"])
+
+
+class LookupTooLarge(ValueError):
+    """A lookup list holds more rows than may be held in memory."""
+
+
+_LOOKUPS: dict = {}
+# Row counts of the lookup DataFrames handed out by read_lookup.
+_PROVEN_ROWS: dict = {}
+
+
+def _listing_signature(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hpath, True)
+    sig = []
+    while it.hasNext():
+        st = it.next()
+        sig.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(sig))
+
+
+def lookup_rows(spark: SparkSession, path: str, columns: list[str], max_rows: int = MAX_INLINE_VALUES) -> list:
+    """The rows of a small reference list (see read_lookup)."""
+    read_lookup(spark, path, columns, max_rows)
+    return _LOOKUPS[(spark.sparkContext.applicationId, path, tuple(columns))][2]
+
+
+def read_lookup(spark: SparkSession, path: str, columns: list[str], max_rows: int = MAX_INLINE_VALUES) -> DataFrame:
+    """A small reference list, read once per session and kept as a local
+    relation of at most `max_rows` rows.
+
+    The row bound is checked when the list is read, so the result can be
+    broadcast safely; a longer list raises LookupTooLarge.  The cached copy
+    is reused while the files at `path` keep their sizes and modification
+    times.
+    """
+    key = (spark.sparkContext.applicationId, path, tuple(columns))
+    sig = _listing_signature(spark, path)
+    hit = _LOOKUPS.get(key)
+    if hit is not None and hit[0] == sig:
+        return hit[1]
+    df = spark.read.parquet(path).select(*columns)
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise LookupTooLarge(f"{path} holds more than {max_rows} rows")
+    local = spark.createDataFrame(rows, df.schema)
+    _LOOKUPS[key] = (sig, local, rows)
+    _PROVEN_ROWS[id(local)] = len(rows)
+    return local
 
 
 def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_VALUES) -> list | None:
@@ -58,3 +108,15 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_VALUES) -
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The curated table at `path`, partitioned by fab and event_date."""
     return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_SCHEMA.fieldNames())
+
+
+def proven_row_count(df: DataFrame) -> int | None:
+    """Exact row count of a lookup read by read_lookup, or of a local
+    relation from its plan, without a job; None otherwise."""
+    if id(df) in _PROVEN_ROWS:
+        return _PROVEN_ROWS[id(df)]
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    opt = stats.rowCount()
+    if opt.isDefined() and df._jdf.queryExecution().optimizedPlan().getClass().getSimpleName() == "LocalRelation":
+        return int(str(opt.get()))
+    return None
