@@ -48,63 +48,76 @@ def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- validation and raw-quality jobs -------------------------------------
 
 def validation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the five curation checks, and their conjunction, for every raw event."""
     i = Inputs(spark, data_dir)
     return dq.validation_flags(i.raw, i.fabs)
 
 
 def validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events passing all five curation checks, duplicates kept."""
     i = Inputs(spark, data_dir)
     return valid_rows(i.raw, i.fabs)
 
 
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw events failing a curation check, as the dead-letter folder gets them."""
     i = Inputs(spark, data_dir)
     return reject_rows(i.raw, i.fabs)
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and distinct raw events failing each curation check."""
     i = Inputs(spark, data_dir)
     return dq.reject_reason_counts(i.raw, i.fabs)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, valid, rejected and distinct rejected row counts of a curation run."""
     i = Inputs(spark, data_dir)
     return dq.row_counts(i.raw, i.fabs)
 
 
 def dead_letters_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, rejects and reject share per landing day."""
     i = Inputs(spark, data_dir)
     return dq.dead_letters_by_day(i.raw, i.fabs)
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows in, curated rows out and rejects per landing day."""
     i = Inputs(spark, data_dir)
     return dq.daily_reconciliation(i.raw, i.fabs, i.curated)
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids carried by more than one raw event."""
     return dq.duplicate_event_ids(Inputs(spark, data_dir).raw)
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events delivered more than once as identical copies."""
     return dq.exact_duplicate_rows(Inputs(spark, data_dir).raw)
 
 
 def enrich_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events with product family and launch year."""
     i = Inputs(spark, data_dir)
     out = with_family(i.valid, i.families)
     return out.select(*i.raw.columns, "family", "launch_year")
 
 
 def event_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each timestamp text of valid events reads as event time and date."""
     return dq.event_time_columns(Inputs(spark, data_dir).valid)
 
 
 def unparseable_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events whose test time cannot be read, per plant and text."""
     return dq.unparseable_timestamps(Inputs(spark, data_dir).valid)
 
 
 def unmatched_chip_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes of valid events without a family."""
     i = Inputs(spark, data_dir)
     return dq.unmatched_chip_types(i.valid, i.families)
 
@@ -112,121 +125,150 @@ def unmatched_chip_types(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports on curated rows -------------------------------------------------
 
 def yield_by_fab_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per plant and product, worst first."""
     return R.yield_by_fab_and_type(_curated(spark, data_dir))
 
 
 def daily_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per test day and plant, in date order."""
     return R.daily_yield_trend(_curated(spark, data_dir))
 
 
 def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 chips per plant with at least three failed tests."""
     return R.repeat_failures(_curated(spark, data_dir))
 
 
 def chips_with_min_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All chips per plant whose failed tests reach three."""
     return R.chips_with_min_failures(_curated(spark, data_dir))
 
 
 def failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures and reading statistics per test and plant."""
     return R.failure_profile(_curated(spark, data_dir))
 
 
 def fab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per plant, worst first."""
     return R.fab_summary(_curated(spark, data_dir))
 
 
 def pass_fail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes, failures and unknown outcomes per plant."""
     return R.pass_fail_counts(_curated(spark, data_dir))
 
 
 def tests_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated tests per plant, product, test and day."""
     return R.tests_per_group(_curated(spark, data_dir))
 
 
 def measurement_stats_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, range, mean and spread of readings per test."""
     return R.measurement_stats_by_test(_curated(spark, data_dir))
 
 
 def measurement_percentiles_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 95th percentile reading per test and plant."""
     return R.measurement_percentiles_by_test(_curated(spark, data_dir))
 
 
 def yield_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per product family, launch year and plant."""
     return R.yield_by_family(_curated(spark, data_dir))
 
 
 def yield_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield and failures per operator and plant."""
     return R.yield_by_operator(_curated(spark, data_dir))
 
 
 def yield_by_test_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per test and plant."""
     return R.yield_by_test_type(_curated(spark, data_dir))
 
 
 def weekly_yield_by_fab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per plant and calendar week."""
     return R.weekly_yield_by_fab(_curated(spark, data_dir))
 
 
 def daily_yield_by_fab_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per test day, plant and product."""
     return R.daily_yield_by_fab_and_type(_curated(spark, data_dir))
 
 
 def hourly_yield_by_fab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per plant and UTC hour of test time."""
     return R.hourly_yield_by_fab(_curated(spark, data_dir))
 
 
 def daily_yield_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each plant's yield."""
     return R.daily_yield_change(_curated(spark, data_dir))
 
 
 def rolling_7day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day rolling yield per plant and test day."""
     return R.rolling_7day_yield(_curated(spark, data_dir))
 
 
 def retest_rate_by_fab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often chips needed the same test again, per plant and test."""
     return R.retest_rate_by_fab(_curated(spark, data_dir))
 
 
 def yield_gap_to_best_fab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield points each plant trails the best plant, per product."""
     return R.yield_gap_to_best_fab(_curated(spark, data_dir))
 
 
 def operator_failure_top20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 operators with the most failed tests."""
     return R.operator_failure_top20(_curated(spark, data_dir))
 
 
 def failed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every curated test that failed."""
     return R.failed_tests(_curated(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events that landed on another day than their test date."""
     return R.late_arrivals(_curated(spark, data_dir))
 
 
 def chip_test_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every curated test of the repeat-failure chips, in time order."""
     cur = _curated(spark, data_dir)
     return R.chip_test_history(cur, R.repeat_failure_chip_ids(cur))
 
 
 def reference_unit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean reading of the reference chip per plant and test."""
     return R.reference_unit_drift(_curated(spark, data_dir))
 
 
 # --- landing lines -------------------------------------------------------------
 
 def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw events parsed from the JSON landing lines."""
     return landing.scan_lines(Inputs(spark, data_dir).landing_lines)
 
 
 def scan_partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files with their year, month, day and line count."""
     return landing.files_of_lines(Inputs(spark, data_dir).landing_lines)
 
 
 def landing_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON keys outside the nine known fields, with line counts."""
     return landing.unknown_keys(Inputs(spark, data_dir).landing_lines)
 
 
 def landing_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines that cannot be read whole, with the reason."""
     return landing.parse_errors(Inputs(spark, data_dir).landing_lines)
 
 
@@ -300,6 +342,7 @@ def curated_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_fab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the plant summary as CSV with a header row and read it back."""
     i = Inputs(spark, data_dir)
     run = _run_dir(spark, "export")
     return daily_run.export_fab_summary(spark, i.curated, f"{run}/result")
@@ -376,20 +419,25 @@ def _table_name(label: str) -> str:
 # --- estimates -----------------------------------------------------------------
 
 def approx_distinct_chips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests and estimated distinct chips per plant and day."""
     return estimates.approx_distinct_chips(_curated(spark, data_dir))
 
 
 def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile readings per test and plant."""
     return estimates.approx_measurement_quantiles(_curated(spark, data_dir))
 
 
 def approx_top_failing_chips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 chips per plant with the most failed tests."""
     return estimates.approx_top_failing_chips(_curated(spark, data_dir))
 
 
 def sampled_fab_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant yields estimated from a repeatable 1% sample."""
     return estimates.sampled_fab_yield(_curated(spark, data_dir))
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted failure probability of every labelled curated test."""
     return estimates.failure_risk_model(_curated(spark, data_dir))
