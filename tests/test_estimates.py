@@ -21,7 +21,8 @@ def cur(spark, sf001):
     return Inputs(spark, sf001).curated.cache()
 
 
-def test_nearest_rank_brute_force(spark):
+@pytest.mark.parametrize("max_window_values", [0, 10**6])
+def test_nearest_rank_brute_force(spark, max_window_values):
     rnd = random.Random(3)
     rows = []
     for g in range(40):
@@ -29,8 +30,14 @@ def test_nearest_rank_brute_force(spark):
         pool = [round(rnd.uniform(0, 10), rnd.choice([0, 1, 3])) for _ in range(max(1, n // 3))]
         rows += [(g, rnd.choice(pool)) for _ in range(n)]
     rows += [(99, float("inf")), (99, 1.0), (99, None)]
+    rows += [(98, v) for v in (-3.5, -3.25, -0.0, 0.0, 2.0**-1074, -(2.0**-1074), 1e308, -1e308, float("-inf"),
+                               4.0, 4.000000000000001, 3.9999999999999996, -4.0, 0.1, 0.30000000000000004)]
+    rows += [(97, rnd.uniform(-1e6, 1e6)) for _ in range(500)]
     df = spark.createDataFrame(rows, "g int, v double")
-    out = {r.g: r for r in nearest_rank(df, ["g"], "v", {"p50": "0.5", "p95": "0.95"}).collect()}
+    out = {
+        r.g: r
+        for r in nearest_rank(df, ["g"], "v", {"p50": "0.5", "p95": "0.95"}, max_window_values=max_window_values).collect()
+    }
     by = defaultdict(list)
     for g, v in rows:
         if v is not None:

@@ -1,13 +1,72 @@
-"""Exact nearest-rank quantiles computed from per-value counts."""
+"""Exact nearest-rank quantiles in bounded memory per task.
+
+The q-quantile of a group of n values is the smallest value r with at
+least q * n values <= r, i.e. the value at rank ceil(q * n).  Finding it
+with one sort per group would put a whole group into one task.  Instead
+each value is split into an order-preserving tuple of small integer
+digits (a sign-and-exponent digit, then the 52 fraction bits in chunks of
+at most 18 bits), and the rank is located one digit at a time: count the
+values per next digit inside the prefix found so far, run a cumulative
+count over those at most 2^18 digits, pick the digit holding the rank, and
+carry on with the remaining rank.  Every step is a partial aggregation
+and a window over at most 2^18 rows per (group, quantile), whatever the
+size of the group.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bits of the fraction digits, most significant first; they cover all 52
+# fraction bits of a double.
+_FRACTION_CHUNKS = (18, 18, 16)
+_DIGITS = ["_d0", "_d1", "_d2", "_d3"]
+# Largest number of (group, quantile) targets joined by broadcast.
+MAX_BROADCAST_TARGETS = 1_000_000
+# Groups with at most this many distinct values are ranked with a single
+# running count over their distinct values (one window task holds them).
+MAX_WINDOW_VALUES = 2_000_000
+
+
+def _digit_columns(v: Column) -> dict[str, Column]:
+    """Order-preserving digits of a double: comparing the tuples compares the
+    values.  NaN must be removed beforehand; -0.0 and 0.0 are equal."""
+    a = F.abs(v)
+    e0 = F.floor(F.log2(a))
+    e = F.when(a < F.pow(F.lit(2.0), e0), e0 - 1).when(a >= F.pow(F.lit(2.0), e0 + 1), e0 + 1).otherwise(e0)
+    frac = ((a / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(float(2**52))).cast("long")
+    inf = float("inf")
+    special = (v == 0) | (a == inf)
+    neg = v < 0
+    d0 = (
+        F.when(v == 0, F.lit(0))
+        .when(v == inf, F.lit(4000))
+        .when(v == -inf, F.lit(-4000))
+        .when(neg, -(e.cast("int") + 2000))
+        .otherwise(e.cast("int") + 2000)
+    )
+    out = {"_d0": d0}
+    shift = 52
+    for name, bits in zip(_DIGITS[1:], _FRACTION_CHUNKS):
+        shift -= bits
+        mask = (1 << bits) - 1
+        digit = F.shiftright(frac, shift).bitwiseAND(F.lit(mask)).cast("int")
+        out[name] = F.when(special, F.lit(0)).when(neg, F.lit(mask) - digit).otherwise(digit)
+    return out
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], broadcast_right: bool) -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"_r{c}") if c in on else F.col(c) for c in right.columns])
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
+    cond = reduce(lambda x, y: x & y, [left[c].eqNullSafe(renamed[f"_r{c}"]) for c in on])
+    return left.join(renamed, cond, "inner").drop(*[f"_r{c}" for c in on])
+
 
 def nearest_rank(
     df: DataFrame,
@@ -15,23 +74,70 @@ def nearest_rank(
     value: str,
     quantiles: dict[str, str],
     count_name: str = "readings",
+    max_window_values: int = MAX_WINDOW_VALUES,
 ) -> DataFrame:
     """For each group and each q, the smallest value r of the group such that
     at least q * n of its n values are <= r.
 
     `quantiles` maps output column names to q as decimal text, e.g.
-    {"p50": "0.5"}.  NULL values are ignored.  The rows are first reduced to
-    one row per (group, distinct value) with its count, on the map side, so a
-    group with many repeated readings is spread over many tasks; the running
-    count then runs over distinct values only.
+    {"p50": "0.5"}.  NULL values are ignored; NaN must be filtered out by
+    the caller.  The values are first reduced to one row per (group,
+    distinct value).  When no group has more than `max_window_values`
+    distinct values (estimated with HyperLogLog), a running count over them
+    gives the ranks; otherwise the digit-by-digit search runs.
     """
     keys = list(keys)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    values = df.where(F.col(value).isNotNull()).select(*keys, (F.col(value) + F.lit(0.0)).alias("_v"))
+    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    widest = (
+        values.groupBy(*keys).agg(F.approx_count_distinct("_v", 0.02).alias("_d")).agg(F.max("_d")).first()[0]
+    )
+    if widest is None or widest <= max_window_values:
+        return _by_running_count(counts, keys, quantiles, count_name)
+    return _by_digits(_checkpointed(counts), keys, quantiles, count_name)
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint when a shared checkpoint
+    folder is configured, so the search steps reread stored counts."""
+    if df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return df.checkpoint(eager=True)
+    return df
+
+
+def _by_running_count(counts: DataFrame, keys: list[str], quantiles: dict[str, str], count_name: str) -> DataFrame:
     w_total = Window.partitionBy(*keys)
-    w_run = w_total.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_run = w_total.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.withColumn("_cum", F.sum("_c").over(w_run)).withColumn("_n", F.sum("_c").over(w_total))
     aggs = [F.first("_n").alias(count_name)]
     for name, q in quantiles.items():
         target = F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(q)))
-        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
+        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col("_v"))).alias(name))
     return ranked.groupBy(*keys).agg(*aggs)
+
+
+def _by_digits(counts: DataFrame, keys: list[str], quantiles: dict[str, str], count_name: str) -> DataFrame:
+    counts = counts.withColumns(_digit_columns(F.col("_v")))
+    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    q_rows = [(name, Decimal(q)) for name, q in quantiles.items()]
+    qs = F.array(*[F.struct(F.lit(n).alias("_q"), F.lit(q).cast("decimal(10,6)").alias("_qv")) for n, q in q_rows])
+    targets = sizes.select(*keys, "_n", F.inline(qs)).withColumn(
+        "_r", F.ceil(F.col("_n").cast("decimal(20,0)") * F.col("_qv")).cast("long")
+    ).drop("_qv")
+    n_targets = targets.count()
+    small = n_targets <= MAX_BROADCAST_TARGETS
+    fixed: list[str] = []
+    for digit in _DIGITS:
+        joined = _null_safe_join(counts, targets.select(*keys, "_q", "_r", *fixed), keys + fixed, small)
+        per_digit = joined.groupBy(*keys, "_q", *fixed, digit).agg(F.sum("_c").alias("_dc"), F.first("_r").alias("_r"))
+        w = Window.partitionBy(*keys, "_q").orderBy(digit).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        per_digit = per_digit.withColumn("_cum", F.sum("_dc").over(w))
+        chosen = per_digit.where((F.col("_cum") - F.col("_dc") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
+        chosen = chosen.withColumn("_r", F.col("_r") - (F.col("_cum") - F.col("_dc")))
+        targets = _null_safe_join(
+            chosen.select(*keys, "_q", *fixed, digit, "_r"), targets.select(*keys, "_q", "_n"), keys + ["_q"], small
+        )
+        fixed.append(digit)
+    found = _null_safe_join(counts.select(*keys, "_v", *fixed), targets, keys + fixed, small)
+    found = found.groupBy(*keys, "_n").pivot("_q", list(quantiles)).agg(F.min("_v"))
+    return found.select(*keys, F.col("_n").alias(count_name), *list(quantiles))

@@ -277,14 +277,48 @@ def late_arrivals(cur: DataFrame) -> DataFrame:
     )
 
 
+# Rows without a test time are numbered after all timed rows, in event_id
+# order, bucketed by the first three bytes of the id.
+_UNTIMED_BASE = 10**15
+_MICROS_PER_MINUTE = 60_000_000
+
+
+def number_attempts(rows: DataFrame, keys: Sequence[str] = ("chip_id", "fab", "test_type")) -> DataFrame:
+    """Add `attempt`, the 1-based position of each row among the rows of its
+    group ordered by event_ts (NULLs last), then event_id and measurement.
+
+    A heavily tested chip can hold a large share of all rows, so a single
+    window per group is avoided: rows are bucketed by minute of test time,
+    rows without a time by the first bytes of their event_id; bucket sizes
+    give each bucket's offset (a window over buckets, at most one row per
+    minute of the time span), and rows are numbered inside their bucket.  Both windows stay small however large the group is.
+    """
+    keys = list(keys)
+    ts_min = F.floor(F.unix_micros("event_ts") / F.lit(_MICROS_PER_MINUTE))
+    id_prefix = F.rpad(F.substring(F.hex(F.encode(F.coalesce("event_id", F.lit("")), "UTF-8")), 1, 6), 6, "0")
+    untimed = F.lit(_UNTIMED_BASE) + F.conv(id_prefix, 16, 10).cast("long")
+    rows = rows.withColumn("_bucket", F.when(F.col("event_ts").isNull(), untimed).otherwise(ts_min))
+    sizes = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(w), F.lit(0))).drop("_size")
+    offsets = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_bucket").alias("_o_bucket"), "_offset")
+    order = [F.asc_nulls_last("event_ts"), F.asc_nulls_last("event_id"), F.asc_nulls_last("measurement")]
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    rows = rows.withColumn("_rn", F.row_number().over(inner))
+    cond = rows["_bucket"] == offsets["_o_bucket"]
+    for k in keys:
+        cond = cond & rows[k].eqNullSafe(offsets[f"_o_{k}"])
+    out = rows.join(offsets, cond, "inner")
+    out = out.withColumn("attempt", (F.col("_offset") + F.col("_rn")).cast("int"))
+    return out.drop("_bucket", "_rn", "_offset", "_o_bucket", *[f"_o_{k}" for k in keys])
+
+
 def chip_test_history(cur: DataFrame, chip_ids: Iterable[str]) -> DataFrame:
     """Every curated test of the chosen chips in time order, numbered per
     chip, plant and test (attempt)."""
     chips = sorted(set(chip_ids))
     rows = cur.where(F.col("chip_id").isin(chips)) if chips else cur.limit(0)
-    order = [F.asc_nulls_last("event_ts"), F.asc_nulls_last("event_id"), F.asc_nulls_last("measurement")]
-    w = Window.partitionBy("chip_id", "fab", "test_type").orderBy(*order)
-    out = rows.withColumn("attempt", F.row_number().over(w))
+    out = number_attempts(rows)
     return out.select(
         "chip_id", "fab", "test_type", "event_ts", "measurement", "passed", "operator_id", "event_id", "attempt"
     ).orderBy(*_asc("chip_id", "event_ts", "test_type"), "fab", "attempt")

@@ -49,7 +49,9 @@ def write_raw_json(df: DataFrame, root: str) -> None:
     """Land raw events as JSON lines under root/year=YYYY/month=MM/day=DD/.
 
     Month and day are zero-padded.  Only the day folders present in `df` are
-    replaced (dynamic overwrite); other days stay untouched.
+    replaced (dynamic overwrite); other days stay untouched.  Rows are
+    rebalanced on the day, so a large day is split over several writers
+    while a small one still lands in few files.
     """
     out = df.select(
         *EVENT_FIELDS,
@@ -58,7 +60,7 @@ def write_raw_json(df: DataFrame, root: str) -> None:
         F.format_string("%02d", "day").alias("day"),
     )
     (
-        out.repartition("year", "month", "day")
+        out.hint("rebalance", "year", "month", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "true")
