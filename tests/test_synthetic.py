@@ -1,0 +1,33 @@
+"""Synthetic events: deterministic, well formed, and true to the profile."""
+
+import datetime as dt
+import math
+
+from pyspark.sql import functions as F
+
+from yieldlens.operators.validate import FabDomain, validate
+from yieldlens.plans.inputs import Inputs
+from yieldlens.sources import synthetic
+from yieldlens.sources.tables import read_fab_codes
+
+
+def test_generator_is_deterministic_and_true_to_profile(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    profile = synthetic.profile_from(inputs.curated, inputs.families)
+    assert set(profile.pass_rates) == set(FabDomain(read_fab_codes(spark, sf001)).values)
+    a = synthetic.events(spark, profile, dt.date(2026, 6, 1), days=7, per_day=10_000, seed=3, partitions=3)
+    b = synthetic.events(spark, profile, dt.date(2026, 6, 1), days=7, per_day=10_000, seed=3, partitions=11)
+    assert a.count() == 70_000
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert validate(a, inputs.fabs).count() == 70_000
+    per_day = {(r.year, r.month, r.day): r.n for r in a.groupBy("year", "month", "day").agg(F.count("*").alias("n")).collect()}
+    assert per_day == {(2026, 6, d): 10_000 for d in range(1, 8)}
+    assert a.where(~F.col("timestamp").startswith(F.format_string("%04d-%02d-%02dT", "year", "month", "day"))).count() == 0
+    for r in a.groupBy("fab").agg(F.avg(F.col("passed").cast("double")).alias("y"), F.count("*").alias("n")).collect():
+        p = profile.pass_rates[r.fab]
+        assert abs(r.y - p) <= 4 * math.sqrt(p * (1 - p) / r.n)
+    for r in a.groupBy("test_type").agg(F.min("measurement").alias("lo"), F.max("measurement").alias("hi")).collect():
+        lo, hi = profile.tests[r.test_type]
+        assert round(lo, 3) <= r.lo and r.hi <= round(hi, 3)
+    c = synthetic.events(spark, profile, dt.date(2026, 6, 1), days=1, per_day=100, seed=4)
+    assert a.limit(100).exceptAll(c).count() > 0

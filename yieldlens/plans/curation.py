@@ -130,21 +130,20 @@ def curate_day(
     sinks.write_curated(new_rows, f"{staging}/new", replace="table")
     seen = obs.get
     staged = read_curated(spark, f"{staging}/new")
-    touched = staged.select("fab", "event_date").distinct().collect()
+    parts = staged.select("fab", "event_date", "year", "month", "day").distinct().collect()
+    touched = {(r.fab, r.event_date) for r in parts}
+    days = {(r.year, r.month, r.day) for r in parts}
     if touched:
         merged = staged
         if storage.has_data_files(spark, curated_path):
-            days = staged.select("year", "month", "day").distinct().collect()
-            fab_values = sorted({r.fab for r in touched})
-            dates = sorted({r.event_date for r in touched if r.event_date is not None})
+            fab_values = sorted({f for f, _ in touched})
+            dates = sorted({d for _, d in touched if d is not None})
             date_pred = F.col("event_date").isin(dates) if dates else F.lit(False)
-            if any(r.event_date is None for r in touched):
+            if any(d is None for _, d in touched):
                 date_pred = date_pred | F.col("event_date").isNull()
             same_day = F.lit(False)
-            for d in days:
-                same_day = same_day | (
-                    (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
-                )
+            for y, m, d in days:
+                same_day = same_day | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
             existing = read_curated(spark, curated_path).where(F.col("fab").isin(fab_values) & date_pred)
             merged = existing.where(~same_day).unionByName(staged)
             sinks.write_curated(merged, f"{staging}/merged", replace="table")

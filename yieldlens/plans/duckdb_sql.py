@@ -41,4 +41,4 @@ class _Statements(dict):
         super().__init__((n, statement(n)) for n in names())
 
 
-ORACLE_SQL = _Statements()
+DUCKDB_SQL = _Statements()

@@ -441,3 +441,8 @@ def sampled_fab_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted failure probability of every labelled curated test."""
     return estimates.failure_risk_model(_curated(spark, data_dir))
+
+
+def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-pass and final yield of chip tests per plant and test."""
+    return R.first_pass_yield(_curated(spark, data_dir))

@@ -365,3 +365,34 @@ def pruned_fab_day_yield(cur: DataFrame, fabs: Iterable[str], first: date, last:
         & (F.col("event_date") <= F.lit(last))
     )
     return yield_by_fab_and_type(rows)
+
+
+def first_pass_yield(cur: DataFrame) -> DataFrame:
+    """First-pass and final yield per plant and test.
+
+    A unit is a chip under one test at one plant.  Its first attempt is its
+    earliest row by test time (NULLs last, then event_id, reading, outcome,
+    operator) and its final attempt the latest; first-pass yield is the
+    share of units whose first attempt passed, final yield the share whose
+    last attempt passed.  min_by/max_by combine on the map side, so a chip
+    retested many times never sits whole in one task.
+    """
+    key = F.struct(
+        F.col("event_ts").isNull(), "event_ts", "event_id", "measurement", "passed", "operator_id"
+    )
+    units = cur.groupBy("fab", "test_type", "chip_id").agg(
+        F.min_by("passed", key).alias("_first"), F.max_by("passed", key).alias("_last"), M.rows().alias("_n")
+    )
+    out = units.groupBy("fab", "test_type").agg(
+        M.rows().alias("units"),
+        M.count_true("_first").alias("first_pass_units"),
+        M.count_true("_last").alias("final_pass_units"),
+        F.sum("_n").cast("long").alias("tests"),
+    )
+    out = out.withColumn("first_pass_yield_pct", M.pct_half_up("first_pass_units", "units")).withColumn(
+        "final_yield_pct", M.pct_half_up("final_pass_units", "units")
+    )
+    return out.select(
+        "fab", "test_type", "units", "tests", "first_pass_units", "final_pass_units",
+        "first_pass_yield_pct", "final_yield_pct",
+    ).orderBy(*_asc("fab", "test_type"))

@@ -1,0 +1,115 @@
+"""Deterministic synthetic raw test events of any size, for load tests.
+
+The profile (plants with their pass rates, products, tests with their usual
+reading ranges) is derived from real curated rows, so generated events look
+like the floor's own data.  Every random draw is a pure function of
+(seed, row number, field): the first eight hex digits of
+md5("seed:row:field") read as a fraction of 2^32.  The output is therefore
+the same whatever the number of partitions or executors, and any slice of
+row numbers can be generated independently.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from yieldlens.functions import metrics as M
+from yieldlens.schema import RAW_COLUMNS
+
+SECONDS_PER_DAY = 86_400
+
+
+@dataclass
+class Profile:
+    """What to generate: plant -> pass rate, products, test -> (low, high)."""
+
+    pass_rates: dict[str, float]
+    chip_types: list[str]
+    tests: dict[str, tuple[float, float]]
+    operators: int = 900
+    serials: int = 90_000
+    extra: dict = field(default_factory=dict)
+
+
+def profile_from(cur: DataFrame, families: DataFrame, max_values: int = 1000) -> Profile:
+    """Pass rate per plant and the 1st-99th percentile reading range per
+    test from curated rows, and the product codes of the family lookup
+    (small aggregates, collected)."""
+    rates = {
+        r.fab: r.passes / r.tests
+        for r in cur.groupBy("fab").agg(M.rows().alias("tests"), M.count_true("passed").alias("passes"))
+        .limit(max_values).collect()
+    }
+    types = [r.chip_type for r in families.select("chip_type").where(F.col("chip_type").isNotNull()).distinct()
+             .orderBy("chip_type").limit(max_values).collect()]
+    finite = cur.where(~F.isnan("measurement") & (F.abs("measurement") != float("inf")))
+    ranges = {
+        r.test_type: (float(r.q[0]), float(r.q[1]))
+        for r in finite.where(F.col("test_type").isNotNull()).groupBy("test_type")
+        .agg(F.percentile_approx("measurement", [0.01, 0.99], 10_000).alias("q")).limit(max_values).collect()
+    }
+    return Profile(dict(sorted(rates.items())), types, dict(sorted(ranges.items())))
+
+
+def uniform(seed: int, row: Column, name: str) -> Column:
+    """A uniform draw in [0, 1) for one field of one row."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), row.cast("string"), F.lit(name)))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
+
+
+def _pick(values: list, u: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.floor(u * len(values)) + 1).cast("int"))
+
+
+def events(
+    spark: SparkSession,
+    profile: Profile,
+    start: date,
+    days: int = 7,
+    per_day: int = 10_000,
+    seed: int = 0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """days * per_day raw events, per_day on each day from `start`, in the
+    raw column layout (landing year, month, day = the test date)."""
+    n = days * per_day
+    rows = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    i = F.col("id")
+    fabs = list(profile.pass_rates)
+    tests = list(profile.tests)
+    fab = _pick(fabs, uniform(seed, i, "fab"))
+    chip_type = _pick(profile.chip_types, uniform(seed, i, "chip_type"))
+    test = _pick(tests, uniform(seed, i, "test"))
+    rate = F.element_at(F.create_map(*[x for f in fabs for x in (F.lit(f), F.lit(profile.pass_rates[f]))]), fab)
+    lows = F.create_map(*[x for t in tests for x in (F.lit(t), F.lit(round(profile.tests[t][0] * 1000)))])
+    highs = F.create_map(*[x for t in tests for x in (F.lit(t), F.lit(round(profile.tests[t][1] * 1000)))])
+    lo, hi = F.element_at(lows, test), F.element_at(highs, test)
+    thousandths = lo + F.floor(uniform(seed, i, "measurement") * (hi - lo + 1))
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), i.cast("string"), F.lit("event_id")))
+    event_id = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                           F.substring(h, 17, 4), F.substring(h, 21, 12))
+    first_day = (start - date(1970, 1, 1)).days
+    test_date = F.date_from_unix_date((F.lit(first_day) + F.floor(i / per_day)).cast("int"))
+    second = F.floor(uniform(seed, i, "second") * SECONDS_PER_DAY).cast("int")
+    clock = F.format_string("%02d:%02d:%02d", (second / 3600).cast("int"), ((second % 3600) / 60).cast("int"), second % 60)
+    out = rows.select(
+        event_id.alias("event_id"),
+        F.concat(chip_type, F.lit("-"),
+                 (F.lit(10_000) + F.floor(uniform(seed, i, "serial") * profile.serials)).cast("string")).alias("chip_id"),
+        chip_type.alias("chip_type"),
+        fab.alias("fab"),
+        test.alias("test_type"),
+        (thousandths.cast("double") / F.lit(1000.0)).alias("measurement"),
+        (uniform(seed, i, "passed") < rate).alias("passed"),
+        F.concat(F.date_format(test_date, "yyyy-MM-dd"), F.lit("T"), clock).alias("timestamp"),
+        F.format_string("OP_%03d", (F.lit(100) + F.floor(uniform(seed, i, "operator") * profile.operators)).cast("int"))
+        .alias("operator_id"),
+        F.year(test_date).alias("year"),
+        F.month(test_date).alias("month"),
+        F.dayofmonth(test_date).alias("day"),
+    )
+    return out.select(*RAW_COLUMNS)
