@@ -34,6 +34,7 @@ def test_raw_json_round_trip_and_day_replace(spark, inputs, tmp):
     assert rows_of_spark(sinks.read_raw_json(spark, root)) == rows_of_spark(inputs.raw)
     days = sorted(os.listdir(f"{root}/year=2026"))
     assert days[0] == "month=05" and all(len(d.split("=")[1]) == 2 for d in os.listdir(f"{root}/year=2026/month=05"))
+    # The operator id OP_X is made up for the test, to tell the rewritten day apart.
     one_day = inputs.raw.where((F.col("month") == 5) & (F.col("day") == 3)).withColumn("operator_id", F.lit("OP_X"))
     sinks.write_raw_json(one_day, root)
     back = sinks.read_raw_json(spark, root)

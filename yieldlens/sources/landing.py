@@ -2,25 +2,25 @@
 
 A landing line is one line of a file under chip_tests/year=/month=/day=.
 Lines are parsed by Spark's JSON parser against the fixed nine-field
-schema (never an inferred one), JVM-side and in parallel.  Two parses run
-per line: a typed one, which nulls a field of the wrong JSON type and keeps
-the others, and a key-to-text map, which tells a complete JSON object from
-a broken line and exposes unknown keys.
+schema (never an inferred one), JVM-side and in parallel.  The typed parse
+nulls a field of the wrong JSON type, keeps the others and marks the line
+in a corrupt-record column.  Only marked lines are parsed a second time, as
+a key-to-text map, to tell a complete object with a badly typed field from
+a broken line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from yieldlens.schema import EVENT_FIELDS, EVENT_SCHEMA, LANDING_FIELDS
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
-
-# Fields whose JSON type is checked; text fields accept any JSON value and
-# keep its JSON text.
-TYPED_FIELDS = ["measurement", "passed"]
+_CORRUPT = "_corrupt_line"
+_TYPED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": _CORRUPT}
 
 def is_blank(line: str | Column = "line") -> Column:
     line = F.col(line) if isinstance(line, str) else line
@@ -34,16 +34,21 @@ def path_part(path: str | Column, key: str) -> Column:
     return F.when(text != "", text.try_cast("int"))
 
 
+def key_map(line: str | Column = "line") -> Column:
+    """The line's top-level keys mapped to their JSON text; NULL when the
+    line is not a JSON object."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.from_json(line, "map<string,string>", {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+
+
 def with_parsed(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add `_typed` (the nine fields), `_keys` (key to JSON text) and
-    `_is_object` (the line is one complete JSON object)."""
+    """Add `_typed` (the nine fields), `_bad` (the typed parse failed
+    somewhere) and `_is_object` (the line is one complete JSON object)."""
     text = F.col(line)
-    as_map = F.from_json(text, "map<string,string>", _JSON_OPTIONS)
-    return (
-        lines.withColumn("_typed", F.from_json(text, EVENT_SCHEMA, _JSON_OPTIONS))
-        .withColumn("_keys", as_map)
-        .withColumn("_is_object", as_map.isNotNull() & text.rlike(r"\}\s*\z"))
-    )
+    typed = F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS)
+    out = lines.withColumn("_typed", typed).withColumn("_bad", F.col(f"_typed.{_CORRUPT}").isNotNull())
+    whole = F.when(~F.col("_bad"), F.lit(True)).otherwise(key_map(text).isNotNull())
+    return out.withColumn("_is_object", text.rlike(r"\}\s*\z") & whole)
 
 
 def event_columns() -> list[Column]:
@@ -62,21 +67,11 @@ def scan_lines(lines: DataFrame, line: str = "line", path: str = "path") -> Data
     return parsed.select(*event_columns(), *landing_columns(path))
 
 
-def bad_fields(parsed: DataFrame) -> Column:
-    """True when a present, non-null value of a typed field did not read as
-    that type, e.g. a quoted reading or 0/1 as an outcome."""
-    cond = F.lit(False)
-    for f in TYPED_FIELDS:
-        raw_value = F.element_at(F.col("_keys"), F.lit(f))
-        cond = cond | (raw_value.isNotNull() & F.col(f"_typed.{f}").isNull())
-    return cond
-
-
 def parse_errors(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one complete JSON object (`malformed`) or
     hold a value of the wrong JSON type for a typed field (`bad_field`)."""
     parsed = with_parsed(lines.where(~is_blank("line")))
-    error = F.when(~F.col("_is_object"), F.lit("malformed")).when(bad_fields(parsed), F.lit("bad_field"))
+    error = F.when(~F.col("_is_object"), F.lit("malformed")).when(F.col("_bad"), F.lit("bad_field"))
     out = parsed.withColumn("error", error).where(F.col("error").isNotNull())
     return out.select("path", "line_no", "line", "error")
 
@@ -84,8 +79,9 @@ def parse_errors(lines: DataFrame) -> DataFrame:
 def unknown_keys(lines: DataFrame, known: list[str] = EVENT_FIELDS) -> DataFrame:
     """Top-level keys outside the known fields, with the number of lines
     holding each (a line counts once per key)."""
-    parsed = with_parsed(lines.where(~is_blank("line"))).where("_is_object")
-    keys = parsed.select(F.explode(F.map_keys("_keys")).alias("key_name"))
+    text = F.col("line")
+    keys = lines.where(~is_blank("line") & text.rlike(r"\}\s*\z")).select(key_map(text).alias("_keys"))
+    keys = keys.where(F.col("_keys").isNotNull()).select(F.explode(F.map_keys("_keys")).alias("key_name"))
     keys = keys.where(~F.col("key_name").isin(known))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("line_count"))
 
