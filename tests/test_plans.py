@@ -90,3 +90,17 @@ def test_sorted_reports_are_ordered(inputs):
     q3 = reports.repeat_failures(inputs.curated).collect()
     assert len(q3) <= 20 and all(r.failure_count >= 3 for r in q3)
     assert [r.failure_count for r in q3] == sorted((r.failure_count for r in q3), reverse=True)
+
+
+@pytest.mark.parametrize("name", ["yield_by_fab_and_type", "retest_rate_by_fab", "first_pass_yield",
+                                  "measurement_stats_by_test", "chips_with_min_failures"])
+def test_hot_keys_combine_before_the_shuffle(inputs, name):
+    p = plan(getattr(reports, name)(inputs.curated))
+    first_exchange = p.index("Exchange hashpartitioning")
+    assert "partial_" in p[first_exchange:], name
+
+
+def test_wilson_interval_brackets_the_yield(inputs):
+    for r in reports.yield_interval_by_fab_and_type(inputs.curated).collect():
+        assert r.yield_low_pct <= r.yield_pct <= r.yield_high_pct
+        assert 0 <= r.yield_low_pct and r.yield_high_pct <= 100

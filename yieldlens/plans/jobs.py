@@ -446,3 +446,8 @@ def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-pass and final yield of chip tests per plant and test."""
     return R.first_pass_yield(_curated(spark, data_dir))
+
+
+def yield_interval_by_fab_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield per plant and product with its 95% Wilson interval."""
+    return R.yield_interval_by_fab_and_type(_curated(spark, data_dir))

@@ -396,3 +396,28 @@ def first_pass_yield(cur: DataFrame) -> DataFrame:
         "fab", "test_type", "units", "tests", "first_pass_units", "final_pass_units",
         "first_pass_yield_pct", "final_yield_pct",
     ).orderBy(*_asc("fab", "test_type"))
+
+
+# Normal quantile of the two-sided 95% interval.
+Z_95 = 1.959963984540054
+
+
+def yield_interval_by_fab_and_type(cur: DataFrame, z: float = Z_95) -> DataFrame:
+    """Yield per plant and product with its Wilson score interval, so a
+    yield gap between plants can be told from noise.
+
+    The bounds are percentages rounded half up to 2 decimals; a NULL
+    outcome counts as a test that did not pass, as in the yield itself.
+    """
+    g = _yield_groups(cur, ["fab", "chip_type"], "total_tests", "passes")
+    n = F.col("total_tests").cast("double")
+    p = F.col("passes").cast("double") / n
+    z2 = F.lit(z * z)
+    centre = (p + z2 / (n * 2)) / (F.lit(1.0) + z2 / n)
+    half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + z2 / (n * n * 4)) / (F.lit(1.0) + z2 / n)
+    out = g.withColumn("yield_low_pct", F.round((centre - half) * 100, 2)).withColumn(
+        "yield_high_pct", F.round((centre + half) * 100, 2)
+    )
+    return out.select("fab", "chip_type", "total_tests", "passes", "yield_pct", "yield_low_pct", "yield_high_pct").orderBy(
+        *_asc("yield_pct", "fab", "chip_type")
+    )
