@@ -22,34 +22,47 @@ def validation_flags(raw: DataFrame, fabs: FabDomain) -> DataFrame:
     return flagged.select("event_id", "chip_id", "fab", "measurement", *FLAG_NAMES, "valid")
 
 
-def _flagged_copies(raw: DataFrame, fabs: FabDomain) -> DataFrame:
-    """Distinct raw rows with their copy count and check flags.
-
-    Grouping on all twelve columns first makes every later count of distinct
-    rows a plain count; partial aggregation collapses copies on the map side.
+def _reject_copies(raw: DataFrame, fabs: FabDomain, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Copy counts per distinct rejected row, plus one count of valid rows.
+
+    Rejected rows are grouped on all twelve columns (with their flags, in
+    the struct `_row`); valid rows all share the NULL key, so the map side
+    folds them into one row per task and only the rejected rows travel at
+    full width through the shuffle.  `keys` adds grouping columns, such as
+    the landing day.
     """
-    return with_flags(row_copies(raw), fabs)
+    flagged = with_flags(raw, fabs)
+    row = F.when(~F.col("valid"), F.struct(*RAW_COLUMNS, *FLAG_NAMES))
+    return flagged.groupBy(*keys, row.alias("_row")).agg(M.rows().alias("copies"))
+
+
+def _rejected():
+    return F.col("_row").isNotNull()
 
 
 def _reasons() -> list:
-    """Reject reasons and the flag condition that counts a row under each."""
+    """Reject reasons and the flag condition that counts a row under each;
+    the flags are those of the rejected row in `_row`."""
+    def f(name: str):
+        return F.col(f"_row.{name}")
+
     return [
-        ("event_id_missing", ~F.col("has_event_id")),
-        ("chip_id_malformed", ~F.col("chip_id_ok")),
-        ("measurement_missing", ~F.col("has_measurement")),
-        ("measurement_negative", F.col("has_measurement") & ~F.col("measurement_ok")),
-        ("fab_unknown", ~F.col("fab_ok")),
+        ("event_id_missing", ~f("has_event_id")),
+        ("chip_id_malformed", ~f("chip_id_ok")),
+        ("measurement_missing", ~f("has_measurement")),
+        ("measurement_negative", f("has_measurement") & ~f("measurement_ok")),
+        ("fab_unknown", ~f("fab_ok")),
     ]
 
 
 def reject_reason_counts(raw: DataFrame, fabs: FabDomain) -> DataFrame:
     """Rows and distinct rows failing each check; always five rows."""
-    rows = _flagged_copies(raw, fabs)
+    rows = _reject_copies(raw, fabs)
     reasons = _reasons()
     aggs = []
     for name, cond in reasons:
         aggs.append(F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("long").alias(f"{name}_rows"))
-        aggs.append(F.count_if(cond).alias(f"{name}_distinct"))
+        aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"{name}_distinct"))
     totals = rows.agg(*aggs)
     stack_args = ", ".join(f"'{n}', `{n}_rows`, `{n}_distinct`" for n, _ in reasons)
     return totals.selectExpr(f"stack({len(reasons)}, {stack_args}) as (check_name, row_count, distinct_rows)")
@@ -57,23 +70,22 @@ def reject_reason_counts(raw: DataFrame, fabs: FabDomain) -> DataFrame:
 
 def row_counts(raw: DataFrame, fabs: FabDomain) -> DataFrame:
     """Raw, valid, rejected and distinct rejected row counts in one pass."""
-    rows = _flagged_copies(raw, fabs)
-    out = rows.agg(
+    rows = _reject_copies(raw, fabs)
+    return rows.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("raw_rows"),
-        F.coalesce(F.sum(F.when(F.col("valid"), F.col("copies"))), F.lit(0)).cast("long").alias("valid_rows"),
-        F.coalesce(F.sum(F.when(~F.col("valid"), F.col("copies"))), F.lit(0)).cast("long").alias("rejected_rows"),
-        F.count_if(~F.col("valid")).alias("distinct_rejected_rows"),
+        F.coalesce(F.sum(F.when(~_rejected(), F.col("copies"))), F.lit(0)).cast("long").alias("valid_rows"),
+        F.coalesce(F.sum(F.when(_rejected(), F.col("copies"))), F.lit(0)).cast("long").alias("rejected_rows"),
+        F.count_if(_rejected()).alias("distinct_rejected_rows"),
     )
-    return out
 
 
 def _per_landing_day(raw: DataFrame, fabs: FabDomain) -> DataFrame:
-    rows = _flagged_copies(raw, fabs)
+    rows = _reject_copies(raw, fabs, ("year", "month", "day"))
     per_day = rows.groupBy("year", "month", "day").agg(
         F.sum("copies").cast("long").alias("raw_rows"),
-        F.coalesce(F.sum(F.when(~F.col("valid"), F.col("copies"))), F.lit(0)).cast("long").alias("rejected_rows"),
-        F.count_if(~F.col("valid")).alias("distinct_rejected_rows"),
-        F.coalesce(F.sum(F.when(F.col("valid"), F.col("copies"))), F.lit(0)).cast("long").alias("valid_rows"),
+        F.coalesce(F.sum(F.when(_rejected(), F.col("copies"))), F.lit(0)).cast("long").alias("rejected_rows"),
+        F.count_if(_rejected()).alias("distinct_rejected_rows"),
+        F.coalesce(F.sum(F.when(~_rejected(), F.col("copies"))), F.lit(0)).cast("long").alias("valid_rows"),
     )
     return per_day.withColumn("landing_date", landing_date())
 
