@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.functions import metrics as M
@@ -121,8 +120,28 @@ def failure_risk_model(cur: DataFrame, max_iter: int = 100) -> DataFrame:
         )
     )
     model = Pipeline(stages=stages).fit(rows)
-    scored = model.transform(rows)
-    prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(
+    prob = _fail_probability(model.stages[: len(cats)], model.stages[-1], cats)
+    return rows.select(
         "event_id", "chip_id", "fab", "test_type", "measurement", "passed", prob.alias("fail_probability")
     )
+
+
+def _fail_probability(indexers, lr, cats: list[str]) -> Column:
+    """The fitted model's failure probability as a built-in expression.
+
+    Each categorical term is a literal map from category to coefficient (an
+    unseen or NULL category is the dropped one-hot level, coefficient 0),
+    and the reading terms are plain products, so scoring stays in generated
+    code and needs no model object on the executors.
+    """
+    coef = lr.coefficients.toArray()
+    eta = F.lit(float(lr.intercept))
+    offset = 0
+    for c, indexer in zip(cats, indexers):
+        labels = list(indexer.labels)
+        if labels:
+            pairs = [x for i, label in enumerate(labels) for x in (F.lit(label), F.lit(float(coef[offset + i])))]
+            eta = eta + F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(c)), F.lit(0.0))
+        offset += len(labels)
+    eta = eta + F.lit(float(coef[offset])) * F.col("_dist") + F.lit(float(coef[offset + 1])) * F.col("_dist2")
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
