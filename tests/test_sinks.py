@@ -51,8 +51,8 @@ def test_dead_letters_append_and_nothing_when_clean(spark, inputs, tmp):
     once = Counter(rows_of_spark(rejects(inputs.raw, inputs.fabs)))
     assert back == once + once
     clean = f"{tmp}/clean_dlq"
-    counts, written = curation.quarantine(with_valid(validate(inputs.raw, inputs.fabs), inputs.fabs), clean)
-    assert counts is None and written == 0 and not os.path.exists(clean)
+    written = curation.quarantine(with_valid(validate(inputs.raw, inputs.fabs), inputs.fabs), clean)
+    assert written == 0 and not os.path.exists(clean)
 
 
 def test_curate_counts_and_empty_guard(spark, inputs, tmp):

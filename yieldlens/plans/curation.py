@@ -1,11 +1,12 @@
 """The curation job: validate raw events, quarantine rejects, enrich the
 valid rows and store them as the curated table.
 
-Raw input is scanned at most three times: a short scan that stops at the
-first reject (to decide whether a dead-letter write is needed), the
-dead-letter write, and the curated write.  The raw, valid and rejected
-counts are gathered with observations during those writes instead of with
-separate count jobs.
+Raw input is read in full twice: by the dead-letter write, which filters on
+the check flags first and so materializes only rejected rows, and by the
+curated write.  Two short scans stop at the first reject (is a dead-letter
+write needed?) and at the first valid row (is the output empty?).  The
+raw, valid and rejected counts are observed during the curated write
+instead of being counted by separate jobs.
 """
 
 from __future__ import annotations
@@ -52,20 +53,21 @@ def _counted(flagged: DataFrame, obs: Observation) -> DataFrame:
     )
 
 
-def quarantine(flagged: DataFrame, dead_letter_path: str) -> tuple[dict | None, int]:
-    """Append the distinct rejects to the dead-letter folder.
+def quarantine(flagged: DataFrame, dead_letter_path: str) -> int:
+    """Append the distinct rejects to the dead-letter folder and return how
+    many were appended.
 
-    Writes nothing, and creates no folder, when there is no reject.  Returns
-    the observed raw/valid/rejected counts (None when nothing was written)
-    and the number of distinct rejects appended.
+    Writes nothing, and creates no folder, when there is no reject.  Only
+    rejected rows are read at full width: the filter on the flags runs
+    before any other column is evaluated.
     """
     if flagged.where(~F.col("valid")).isEmpty():
-        return None, 0
-    obs, dist = Observation("raw_counts"), Observation("distinct_rejects")
-    rejects = _counted(flagged, obs).where(~F.col("valid")).select(*RAW_COLUMNS).distinct()
+        return 0
+    dist = Observation("distinct_rejects")
+    rejects = flagged.where(~F.col("valid")).select(*RAW_COLUMNS).distinct()
     rejects = rejects.observe(dist, F.count(F.lit(1)).alias("n"))
     sinks.append_json(rejects, dead_letter_path)
-    return obs.get, int(dist.get["n"])
+    return int(dist.get["n"])
 
 
 def curate(
@@ -80,20 +82,18 @@ def curate(
     """Replace the curated table with the valid rows of `raw` and append the
     distinct rejects to the dead-letter folder.
 
-    Refuses to replace the table with nothing unless `allow_empty`.
+    Refuses to replace the table with nothing unless `allow_empty`; the
+    check stops at the first valid row.  The raw, valid and rejected counts
+    are observed during the curated write.
     """
     flagged = with_valid(raw, fabs)
-    counts, distinct_rejects = quarantine(flagged, dead_letter_path)
-    if counts is None:
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if(F.col("valid")).alias("valid_rows"),
-            F.count_if(~F.col("valid")).alias("rejected_rows"),
-        ).first().asDict()
-    if counts["valid_rows"] == 0 and not allow_empty:
+    distinct_rejects = quarantine(flagged, dead_letter_path)
+    if not allow_empty and flagged.where(F.col("valid")).isEmpty():
         raise EmptyOutputError("no valid rows: refusing to replace the curated table with nothing")
-    valid = flagged.where(F.col("valid")).drop("valid")
+    obs = Observation("raw_counts")
+    valid = _counted(flagged, obs).where(F.col("valid")).drop("valid")
     sinks.write_curated(curated_rows(valid, families), curated_path, replace="table")
+    counts = obs.get
     result = CurationCounts(
         int(counts["raw_rows"]), int(counts["valid_rows"]), int(counts["rejected_rows"]), distinct_rejects
     )
@@ -123,7 +123,7 @@ def curate_day(
     is reading.
     """
     flagged = with_valid(raw_day, fabs)
-    counts, distinct_rejects = quarantine(flagged, dead_letter_path)
+    distinct_rejects = quarantine(flagged, dead_letter_path)
     staging = f"{staging_root or curated_path.rstrip('/') + '/_staging'}/{uuid.uuid4().hex}"
     obs = Observation("day_counts")
     new_rows = curated_rows(_counted(flagged, obs).where(F.col("valid")).drop("valid"), families)

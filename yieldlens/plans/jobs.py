@@ -300,7 +300,7 @@ def dead_letter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     back what it added."""
     i = Inputs(spark, data_dir)
     run = _run_dir(spark, "dead-letters")
-    _, written = curation.quarantine(with_valid(i.raw, i.fabs), f"{run}/dead_letters")
+    written = curation.quarantine(with_valid(i.raw, i.fabs), f"{run}/dead_letters")
     if written == 0:
         return spark.createDataFrame([], RAW_SCHEMA)
     return sinks.read_dead_letters(spark, f"{run}/dead_letters")

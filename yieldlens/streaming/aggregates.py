@@ -16,6 +16,7 @@ from yieldlens.functions import metrics as M
 from yieldlens.functions.event_time import landing_date
 from yieldlens.operators.enrich import with_event_time
 from yieldlens.operators.validate import FabDomain, validate, with_valid
+from yieldlens.streaming.sources import prefer_rocksdb_state
 
 
 def _replace_folder(path: str):
@@ -26,6 +27,7 @@ def _replace_folder(path: str):
 
 
 def _start(agg: DataFrame, result_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    prefer_rocksdb_state(agg.sparkSession)
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(_replace_folder(result_path))
     if available_now:

@@ -13,6 +13,7 @@ from yieldlens.operators.enrich import curated_rows
 from yieldlens.operators.validate import FabDomain, validate
 from yieldlens.plans.reports import REPEAT_FAILURE_MINIMUM
 from yieldlens.sources import storage
+from yieldlens.streaming.sources import prefer_rocksdb_state
 
 ALERT_KEYS = ["chip_id", "chip_type", "fab"]
 ALERT_SCHEMA = "chip_id string, chip_type string, fab string"
@@ -52,6 +53,7 @@ def start_repeat_failure_alerts(
     threshold.  Only groups updated in a batch are checked, against the
     alerts already written, so a batch replayed after a restart emits
     nothing twice."""
+    prefer_rocksdb_state(spark)
     counts = failure_count_stream(raw, families, fabs)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(_emit_new_alerts(spark, alerts_path, threshold))
@@ -64,7 +66,8 @@ def start_dedup_events(
     raw: DataFrame, fabs: FabDomain, out_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Keep the first valid row of each event id.  The state holds every id
-    seen; use a state store that spills (RocksDB) for long-running streams."""
+    seen, so it is kept in RocksDB unless the session chose a store."""
+    prefer_rocksdb_state(raw.sparkSession)
     rows = validate(raw, fabs).dropDuplicates(["event_id"])
     writer = (
         rows.writeStream.format("parquet")

@@ -39,3 +39,15 @@ def landing_line_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     lines = reader.format("text").load(root)
     lines = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     return scan_lines(lines)
+
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep keyed streaming state in RocksDB, which spills to local disk,
+    unless the session names a state store itself.  A restarted query keeps
+    the store its checkpoint was created with."""
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
