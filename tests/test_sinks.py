@@ -2,14 +2,12 @@
 incremental merge."""
 
 import os
-import tempfile
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import rows_of_spark
-from yieldlens.operators.enrich import curated_rows
 from yieldlens.operators.validate import rejects, validate, with_valid
 from yieldlens.plans import curation, daily_run, summary
 from yieldlens.plans.inputs import Inputs

@@ -58,11 +58,6 @@ def pct_half_up(part: str | Column, whole: str | Column, digits: int = 2) -> Col
     return q.cast("double") / F.lit(float(scale))
 
 
-def round_half_up(c: str | Column, digits: int) -> Column:
-    """Round a double half up at its shortest decimal form."""
-    return F.round(_col(c), digits)
-
-
 def diff_rounded(a: str | Column, b: str | Column, digits: int = 2) -> Column:
     """a - b for values that already have `digits` decimals, exactly."""
     dec = f"decimal(38,{digits})"
