@@ -174,3 +174,17 @@ def test_exact_mean_brute_force(spark):
         assert out[g] == _half_up(exact, 3), (g, vals)
     assert out[1000] != out[1000]
     assert out[1001] == float("inf") and out[1002] == float("inf")
+
+
+def test_long_lookups_fall_back_to_joins(spark, sf001, tmp_path):
+    from yieldlens.operators.enrich import with_family
+    from yieldlens.sources import tables
+
+    path = tables.table_path(sf001, "chip_families")
+    big = tables.read_lookup(spark, path, ["chip_type", "family", "launch_year"], max_rows=2)
+    assert tables.lookup_rows(spark, path, ["chip_type", "family", "launch_year"], max_rows=2) is None
+    small = tables.read_lookup(spark, path, ["chip_type", "family", "launch_year"])
+    raw = spark.createDataFrame([raw_row(), raw_row(chip_type="Z990"), raw_row(chip_type=None)], RAW_SCHEMA)
+    a = sorted(repr(tuple(r)) for r in with_family(raw, big, max_broadcast_rows=2).collect())
+    b = sorted(repr(tuple(r)) for r in with_family(raw, small).collect())
+    assert a == b and len(a) == 3

@@ -44,6 +44,8 @@ class Inputs:
     @cached_property
     def fabs(self) -> FabDomain:
         rows = tables.lookup_rows(self.spark, tables.table_path(self.data_dir, "fab_codes"), ["fab"])
+        if rows is None:
+            return FabDomain(self.fab_codes)
         return FabDomain(self.fab_codes, sorted({r.fab for r in rows if r.fab is not None}))
 
     @cached_property

@@ -45,10 +45,6 @@ def read_fab_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lookup(spark, table_path(data_dir, "fab_codes"), ["fab"])
 
 
-class LookupTooLarge(ValueError):
-    """A lookup list holds more rows than may be held in memory."""
-
-
 _LOOKUPS: dict = {}
 # Row counts of the lookup DataFrames handed out by read_lookup.
 _PROVEN_ROWS: dict = {}
@@ -66,8 +62,9 @@ def _listing_signature(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(sig))
 
 
-def lookup_rows(spark: SparkSession, path: str, columns: list[str], max_rows: int = MAX_INLINE_VALUES) -> list:
-    """The rows of a small reference list (see read_lookup)."""
+def lookup_rows(spark: SparkSession, path: str, columns: list[str], max_rows: int = MAX_INLINE_VALUES) -> list | None:
+    """The rows of a small reference list (see read_lookup); None when the
+    list is longer than `max_rows`."""
     read_lookup(spark, path, columns, max_rows)
     return _LOOKUPS[(spark.sparkContext.applicationId, path, tuple(columns))][2]
 
@@ -77,9 +74,9 @@ def read_lookup(spark: SparkSession, path: str, columns: list[str], max_rows: in
     relation of at most `max_rows` rows.
 
     The row bound is checked when the list is read, so the result can be
-    broadcast safely; a longer list raises LookupTooLarge.  The cached copy
-    is reused while the files at `path` keep their sizes and modification
-    times.
+    broadcast safely.  A longer list is returned as a plain scan, and the
+    callers check it with joins instead.  The cached copy is reused while
+    the files at `path` keep their sizes and modification times.
     """
     key = (spark.sparkContext.applicationId, path, tuple(columns))
     sig = _listing_signature(spark, path)
@@ -89,7 +86,8 @@ def read_lookup(spark: SparkSession, path: str, columns: list[str], max_rows: in
     df = spark.read.parquet(path).select(*columns)
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise LookupTooLarge(f"{path} holds more than {max_rows} rows")
+        _LOOKUPS[key] = (sig, df, None)
+        return df
     local = spark.createDataFrame(rows, df.schema)
     _LOOKUPS[key] = (sig, local, rows)
     _PROVEN_ROWS[id(local)] = len(rows)
