@@ -40,6 +40,26 @@ def test_raw_json_round_trip_and_day_replace(spark, inputs, tmp):
     assert back.where(F.col("day") != 3).count() == inputs.raw.where(F.col("day") != 3).count()
 
 
+def test_landing_folder_reads_like_landed_rows(spark, inputs, tmp):
+    from yieldlens.sources.landing import read_landing_folder
+
+    root = f"{tmp}/chip_tests"
+    sinks.write_raw_json(inputs.raw, root)
+    assert rows_of_spark(read_landing_folder(spark, root)) == rows_of_spark(inputs.raw)
+
+
+def test_daily_run_on_a_json_folder(spark, inputs, tmp):
+    root = f"{tmp}/chip_tests"
+    sinks.write_raw_json(inputs.raw, root)
+    out = daily_run.refresh_and_summarize(
+        spark, root, f"{tmp}/cur", f"{tmp}/dlq", f"{tmp}/res", "chip_tests_json_run", inputs.families, inputs.fab_codes,
+        raw_format="json",
+    )
+    from yieldlens.plans import reports
+
+    assert rows_of_spark(out) == rows_of_spark(reports.fab_summary(inputs.curated))
+
+
 def test_dead_letters_append_and_nothing_when_clean(spark, inputs, tmp):
     dlq = f"{tmp}/dlq"
     flagged = with_valid(inputs.raw, inputs.fabs)

@@ -90,3 +90,12 @@ def files_of_lines(lines: DataFrame) -> DataFrame:
     """One row per landing file with its directory parts and line count."""
     per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
     return per_file.select("path", *landing_columns("path"), "lines")
+
+
+def read_landing_folder(spark, root: str) -> DataFrame:
+    """Raw events from a JSON landing folder (year=/month=/day= layout),
+    line by line under the same rules as `scan_lines`, so a folder and its
+    lines table give the same rows."""
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    lines = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return scan_lines(lines)
