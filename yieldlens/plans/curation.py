@@ -118,38 +118,40 @@ def curate_day(
     The day's valid rows, late ones included, go into the (fab, event_date)
     partitions they belong to.  Only those partitions are rewritten: their
     rows from other landing days are kept, rows from this landing day are
-    replaced, so running a day again leaves the table unchanged.  The merged
-    partitions are staged first, because Spark cannot overwrite the files it
-    is reading.
+    replaced, so running a day again leaves the table unchanged.  The
+    touched partitions come from a narrow scan of the day (partition and
+    landing columns only).  The merged partitions are staged first, because
+    Spark cannot overwrite the files it is reading; a day landing in an
+    empty table is written directly.
     """
     flagged = with_valid(raw_day, fabs)
     distinct_rejects = quarantine(flagged, dead_letter_path)
-    staging = f"{staging_root or curated_path.rstrip('/') + '/_staging'}/{uuid.uuid4().hex}"
+    valid = flagged.where(F.col("valid")).drop("valid")
+    parts = curated_rows(valid, families).select("fab", "event_date", "year", "month", "day").distinct().collect()
+    touched = {(r.fab, r.event_date) for r in parts}
+    days = {(r.year, r.month, r.day) for r in parts}
     obs = Observation("day_counts")
     new_rows = curated_rows(_counted(flagged, obs).where(F.col("valid")).drop("valid"), families)
-    sinks.write_curated(new_rows, f"{staging}/new", replace="table")
+    staging = None
+    if not storage.has_data_files(spark, curated_path):
+        merged = new_rows
+    else:
+        fab_values = sorted({f for f, _ in touched})
+        dates = sorted({d for _, d in touched if d is not None})
+        date_pred = F.col("event_date").isin(dates) if dates else F.lit(False)
+        if any(d is None for _, d in touched):
+            date_pred = date_pred | F.col("event_date").isNull()
+        same_day = F.lit(False)
+        for y, m, d in days:
+            same_day = same_day | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+        existing = read_curated(spark, curated_path).where(F.col("fab").isin(fab_values) & date_pred)
+        staging = f"{staging_root or curated_path.rstrip('/') + '/_staging'}/{uuid.uuid4().hex}"
+        sinks.write_curated(existing.where(~same_day).unionByName(new_rows), staging, replace="table")
+        merged = read_curated(spark, staging)
+    sinks.write_curated(merged, curated_path, replace="partitions")
+    if staging:
+        storage.delete_own(spark, staging)
     seen = obs.get
-    staged = read_curated(spark, f"{staging}/new")
-    parts = staged.select("fab", "event_date", "year", "month", "day").distinct().collect()
-    touched = {(r.fab, r.event_date) for r in parts}
-    days = {(r.year, r.month, r.day) for r in parts}
-    if touched:
-        merged = staged
-        if storage.has_data_files(spark, curated_path):
-            fab_values = sorted({f for f, _ in touched})
-            dates = sorted({d for _, d in touched if d is not None})
-            date_pred = F.col("event_date").isin(dates) if dates else F.lit(False)
-            if any(d is None for _, d in touched):
-                date_pred = date_pred | F.col("event_date").isNull()
-            same_day = F.lit(False)
-            for y, m, d in days:
-                same_day = same_day | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-            existing = read_curated(spark, curated_path).where(F.col("fab").isin(fab_values) & date_pred)
-            merged = existing.where(~same_day).unionByName(staged)
-            sinks.write_curated(merged, f"{staging}/merged", replace="table")
-            merged = read_curated(spark, f"{staging}/merged")
-        sinks.write_curated(merged, curated_path, replace="partitions")
-    storage.delete_own(spark, staging)
     result = CurationCounts(
         int(seen.get("raw_rows", 0)), int(seen.get("valid_rows", 0)), int(seen.get("rejected_rows", 0)),
         distinct_rejects,
