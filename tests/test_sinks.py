@@ -46,6 +46,10 @@ def test_landing_folder_reads_like_landed_rows(spark, inputs, tmp):
     root = f"{tmp}/chip_tests"
     sinks.write_raw_json(inputs.raw, root)
     assert rows_of_spark(read_landing_folder(spark, root)) == rows_of_spark(inputs.raw)
+    one = read_landing_folder(spark, root, curation.landing_days(inputs.raw)[2])
+    day = curation.landing_days(inputs.raw)[2]
+    assert rows_of_spark(one) == rows_of_spark(curation.of_landing_day(inputs.raw, day))
+    assert all(f"day={day.day:02d}" in f for f in one.inputFiles())
 
 
 def test_daily_run_on_a_json_folder(spark, inputs, tmp):

@@ -92,10 +92,13 @@ def files_of_lines(lines: DataFrame) -> DataFrame:
     return per_file.select("path", *landing_columns("path"), "lines")
 
 
-def read_landing_folder(spark, root: str) -> DataFrame:
+def read_landing_folder(spark, root: str, day=None) -> DataFrame:
     """Raw events from a JSON landing folder (year=/month=/day= layout),
     line by line under the same rules as `scan_lines`, so a folder and its
-    lines table give the same rows."""
+    lines table give the same rows.  With `day` (a date) only that day's
+    folder, month and day zero-padded, is listed and read."""
+    if day is not None:
+        root = f"{root.rstrip('/')}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
     lines = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     return scan_lines(lines)

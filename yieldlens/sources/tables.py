@@ -66,7 +66,7 @@ def lookup_rows(spark: SparkSession, path: str, columns: list[str], max_rows: in
     """The rows of a small reference list (see read_lookup); None when the
     list is longer than `max_rows`."""
     read_lookup(spark, path, columns, max_rows)
-    return _LOOKUPS[(spark.sparkContext.applicationId, path, tuple(columns))][2]
+    return _LOOKUPS[(spark.sparkContext.applicationId, path, tuple(columns), max_rows)][2]
 
 
 def read_lookup(spark: SparkSession, path: str, columns: list[str], max_rows: int = MAX_INLINE_VALUES) -> DataFrame:
@@ -78,7 +78,7 @@ def read_lookup(spark: SparkSession, path: str, columns: list[str], max_rows: in
     callers check it with joins instead.  The cached copy is reused while
     the files at `path` keep their sizes and modification times.
     """
-    key = (spark.sparkContext.applicationId, path, tuple(columns))
+    key = (spark.sparkContext.applicationId, path, tuple(columns), max_rows)
     sig = _listing_signature(spark, path)
     hit = _LOOKUPS.get(key)
     if hit is not None and hit[0] == sig:
