@@ -46,7 +46,8 @@ def read_fab_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LOOKUPS: dict = {}
-# Row counts of the lookup DataFrames handed out by read_lookup.
+# Row counts of the lookup DataFrames handed out by read_lookup, with the
+# DataFrame itself, so an id is never matched to a different object.
 _PROVEN_ROWS: dict = {}
 
 
@@ -90,7 +91,7 @@ def read_lookup(spark: SparkSession, path: str, columns: list[str], max_rows: in
         return df
     local = spark.createDataFrame(rows, df.schema)
     _LOOKUPS[key] = (sig, local, rows)
-    _PROVEN_ROWS[id(local)] = len(rows)
+    _PROVEN_ROWS[id(local)] = (local, len(rows))
     return local
 
 
@@ -111,8 +112,9 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
 def proven_row_count(df: DataFrame) -> int | None:
     """Exact row count of a lookup read by read_lookup, or of a local
     relation from its plan, without a job; None otherwise."""
-    if id(df) in _PROVEN_ROWS:
-        return _PROVEN_ROWS[id(df)]
+    known = _PROVEN_ROWS.get(id(df))
+    if known is not None and known[0] is df:
+        return known[1]
     stats = df._jdf.queryExecution().optimizedPlan().stats()
     opt = stats.rowCount()
     if opt.isDefined() and df._jdf.queryExecution().optimizedPlan().getClass().getSimpleName() == "LocalRelation":
