@@ -15,6 +15,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ckpt)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="yieldlens-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
