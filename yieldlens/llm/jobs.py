@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.llm import language_id, line_dedup, mixing, simhash, toxicity, url_filter
+from yieldlens.llm import (
+    byte_bpe,
+    language_id,
+    line_dedup,
+    mixing,
+    ppm,
+    simhash,
+    top_k,
+    toxicity,
+    url_filter,
+    weighted_sampling,
+)
 from yieldlens.llm.tables import id_remainder
 
 # Url rules of the page crawl: registries and sections, by host and path.
@@ -57,12 +68,48 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     id, is held out from learning."""
     docs = table(spark, data_dir, "documents")
     model = toxicity.fit(docs.select(F.col("doc_id").alias("id"), "text"), toxic_labels(spark, data_dir))
-    out = toxicity.predict(docs, model)
     held_out = (id_remainder("doc_id", 5) == 0).alias("held_out")
-    return out.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    out = docs.select("doc_id", held_out, toxicity.scores(F.col("text"), model).alias("score"))
+    return out.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def toxic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels to learn toxicity from, without those of held-out documents."""
     labels = table(spark, data_dir, "labels").where(id_remainder("doc_id", 5) != 0)
     return labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of each document, and digests of its token ids and of the
+    text decoded from them."""
+    return token_digests(table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+
+
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`token_ids` of each document, their number and digest, and the digest
+    of the text decoded from them."""
+    ranks = byte_bpe.read_ranks(tokenizer_dir)
+    out = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return out.select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how near it is to that of an edited
+    text and of the next document."""
+    out = weighted_sampling.compare_with_edits(table(spark, data_dir, "documents"))
+    return out.withColumn("edited_sha256", F.sha2(F.encode("edited_text", "UTF-8"), 256)).drop("edited_text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return top_k.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of each document.  A tenth of the documents,
+    chosen by id, is held out from learning."""
+    out = ppm.score_texts(table(spark, data_dir, "documents"), id_remainder("doc_id", 10) != 0)
+    return out.withColumn("held_out", id_remainder("doc_id", 10) == 0)

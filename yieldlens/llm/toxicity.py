@@ -12,12 +12,11 @@ the model is then trained afresh on those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.sampling import labelled_sample
@@ -115,15 +114,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000, max_chars:
     return train([bag(text) for text, _ in sample], np.array([int(label == 1) for _, label in sample]))
 
 
-def predict(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`id_col` and `score`, the probability that the text is toxic, for every
-    row; a missing text scores as an empty one."""
+def scores(text: Column, model: ToxicityModel) -> Column:
+    """The probability that a text is toxic; a missing text scores as an
+    empty one."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(text or "") for text in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(t or "") for t in texts.to_pylist()], pa.float64())
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return score(text.cast("string"))
