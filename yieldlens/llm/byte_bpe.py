@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+# Texts whose tokens a task holds before it hands them on.
+ROWS_AT_ONCE = 256
 # The pattern looks at most this many characters past a piece.
 LOOKAHEAD = 2
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -48,7 +50,7 @@ class PieceIds(dict):
     """Token ids of split pieces as packed 32-bit integers, merged on first
     use.  Holds a bounded number of pieces and starts over when it is full."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000):
         self.merges = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.limit = limit
 
@@ -148,8 +150,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pieces = WordIds(ranks), PieceIds(ranks)
         for batch in batches:
-            found = [words.encode(t, pieces) for t in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), _int_lists(found)], names=["id", "token_ids"])
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.slice(start, ROWS_AT_ONCE)
+                found = [words.encode(t, pieces) for t in some.column(1).to_pylist()]
+                yield pa.record_batch([some.column(0), _int_lists(found)], names=["id", "token_ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,14 +202,12 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], tokens_col: str = "token_
     table = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         table[rank] = token
-    sizes = np.array([len(token) for token in table], np.int64)
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        ends = np.append(0, np.cumsum(sizes[ids]))[np.append(0, np.cumsum(counts))]
-        text = b"".join(map(table.__getitem__, ids.tolist()))
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)]).cast(pa.binary())
+        ends = np.cumsum(counts)
+        return pa.array((b"".join(map(table.__getitem__, ids[end - n : end].tolist())) for end, n in zip(ends, counts)), pa.binary())
 
     return tokens.withColumn(out_col, joined(F.col(tokens_col)))
