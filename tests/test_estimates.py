@@ -88,15 +88,18 @@ def test_top_failing_chips_bound(cur):
     assert all(k in keys for k, c in f.items() if c > twentieth + 0.001 * total)
 
 
-def test_sampled_yield_is_repeatable_and_within_bounds(cur):
-    a = estimates.sampled_fab_yield(cur, 0.2, 5).collect()
-    b = estimates.sampled_fab_yield(cur, 0.2, 5).collect()
-    assert a == b
-    exact = {r.fab: (r.total, r.yield_pct) for r in reports.fab_summary(cur).collect()}
-    for r in a:
-        n, y = exact[r.fab]
-        assert abs(r.sampled_tests - 0.2 * n) <= 4 * math.sqrt(0.2 * n) + 1
-        assert abs(r.est_yield_pct - y) <= 4 * math.sqrt(y * (100 - y) / r.sampled_tests) + 0.01
+def test_sampled_rows_do_not_depend_on_the_splits(spark, sf001):
+    raw = Inputs(spark, sf001).raw
+    kept = sorted(estimates.sampled_scan(raw, 0.2, 5).select("event_id", "chip_id").collect(), key=repr)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        again = estimates.sampled_scan(Inputs(spark, sf001).raw, 0.2, 5).select("event_id", "chip_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(again, key=repr) == kept
+    n = raw.count()
+    assert abs(len(kept) - 0.2 * n) <= 4 * math.sqrt(0.2 * n) + 1
 
 
 def test_failure_model_quality(spark, data_root):

@@ -96,16 +96,25 @@ def test_edge_lines(spark):
         '{"event_id": "h", "note": "x", "firmware": "1.2", "note2": {"event_id": "nested"}}',
         '{"event_id": "caf\\u00e9", "operator_id": null}',
         "{}",
+        '{"event_id": "i"}{"event_id": "j"}',
+        '{"event_id": "k"} junk}',
+        "{'event_id': 'l'}",
+        '{"event_id": "m"},"n":{"event_id": "n"}',
+        '{"event_id": "o", "measurement": "+INF", "fab": "Y"}',
+        '{"event_id": "p", "measurement": "-INF"}',
+        '{"event_id": "q", "measurement": "+Infinity"}',
+        '{"event_id": "r", "note": 1, "note": 2}',
     ]
     df = spark.createDataFrame([(path, i + 1, s) for i, s in enumerate(lines)], "path string, line_no long, line string")
     want = Counter(_norm(brute_force(path, s)[0]) for s in lines if brute_force(path, s)[0] is not None)
     got = Counter(_norm(tuple(r)) for r in landing.scan_lines(df).collect())
     assert got == want
     keys = {r.key_name: r.line_count for r in landing.unknown_keys(df).collect()}
-    assert keys == {"note": 1, "firmware": 1, "note2": 1}
+    assert keys == {"note": 2, "firmware": 1, "note2": 1}
     errors = {r.line_no: r.error for r in landing.parse_errors(df).collect()}
     assert errors == {3: "bad_field", 4: "bad_field", 5: "bad_field", 8: "malformed", 9: "malformed",
-                      10: "malformed", 11: "malformed"}
+                      10: "malformed", 11: "malformed", 15: "malformed", 16: "malformed", 17: "malformed",
+                      18: "malformed", 19: "bad_field", 20: "bad_field", 21: "bad_field"}
 
 
 def test_files_of_lines(spark, data_root):

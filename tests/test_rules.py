@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yieldlens.functions import metrics as M
 from yieldlens.functions.event_time import parse_event_ts, utc_date, utc_hour_start
+from yieldlens.functions.metrics import exact_mean_from_parts, exact_mean_parts
 from yieldlens.operators.validate import FLAG_NAMES, FabDomain, rejects, validate, with_flags
 from yieldlens.schema import RAW_SCHEMA
 
@@ -188,3 +189,16 @@ def test_long_lookups_fall_back_to_joins(spark, sf001, tmp_path):
     a = sorted(repr(tuple(r)) for r in with_family(raw, big, max_broadcast_rows=2).collect())
     b = sorted(repr(tuple(r)) for r in with_family(raw, small).collect())
     assert a == b and len(a) == 3
+
+
+def test_means_of_very_large_readings(spark):
+    rows = [("a", 1e19), ("a", 3e19), ("b", 1e300), ("c", 0.0005), ("c", 0.0005)]
+    df = spark.createDataFrame(rows, "g string, v double").groupBy("g").agg(*exact_mean_parts("v", "_m"))
+    assert {r.g: r.mean for r in df.select("g", exact_mean_from_parts("_m").alias("mean")).collect()} == {
+        "a": 2e19, "b": 1e300, "c": 0.001
+    }
+
+
+def test_last_microsecond_of_a_far_day(spark):
+    df = spark.createDataFrame([("2400-01-01T23:59:59.999999",)], "s string")
+    assert str(df.select(utc_date(parse_event_ts("s"))).first()[0]) == "2400-01-01"

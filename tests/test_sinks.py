@@ -107,7 +107,35 @@ def test_incremental_days_equal_full_and_rerun_is_idempotent(spark, inputs, tmp)
     day = curation.landing_days(raw)[1]
     curation.curate_day(spark, curation.of_landing_day(raw, day), inputs.families, inputs.fabs, inc, f"{tmp}/dlq2")
     assert rows_of_spark(read_curated(spark, inc)) == want
-    assert not [p for p in os.listdir(inc) if p.startswith("_staging") and os.listdir(f"{inc}/{p}")]
+    # A corrected day: only 20 of its rows are left.
+    few = curation.of_landing_day(raw, day).where("measurement >= 0").limit(20)
+    few = spark.createDataFrame(few.collect(), raw.schema)
+    curation.curate_day(spark, few, inputs.families, inputs.fabs, inc, f"{tmp}/dlq3")
+    left = curation.of_landing_day(read_curated(spark, inc), day).count()
+    assert left == validate(few, inputs.fabs).count()
+
+
+def test_new_day_rewrites_no_file(spark, inputs, tmp):
+    days = curation.landing_days(inputs.raw)[:2]
+    for day in days:
+        before = set(read_curated(spark, tmp + "/cur").inputFiles()) if day != days[0] else set()
+        curation.curate_day(spark, curation.of_landing_day(inputs.raw, day), inputs.families, inputs.fabs, f"{tmp}/cur", f"{tmp}/dlq")
+    assert before and before < set(read_curated(spark, tmp + "/cur").inputFiles())
+
+
+def test_stopped_write_leaves_the_old_table(spark, inputs, tmp):
+    sinks.write_curated(inputs.curated.select(*CURATED_COLUMNS), f"{tmp}/cur")
+    broken = inputs.curated.withColumn("operator_id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_curated(broken.select(*CURATED_COLUMNS), f"{tmp}/cur")
+    assert read_curated(spark, f"{tmp}/cur").count() == inputs.curated.count()
+
+
+def test_registered_name_follows_the_folder(spark, inputs, tmp):
+    for fab in ("a", "b"):
+        rows = inputs.curated.limit(10 if fab == "a" else 25)
+        sinks.write_curated(rows.select(*CURATED_COLUMNS), f"{tmp}/{fab}")
+        assert daily_run.register_curated(spark, "chip_tests_moved", f"{tmp}/{fab}").count() == (10 if fab == "a" else 25)
 
 
 def test_registered_table_sees_new_partitions(spark, inputs, tmp):
@@ -118,7 +146,7 @@ def test_registered_table_sees_new_partitions(spark, inputs, tmp):
     t = daily_run.register_curated(spark, name, cur)
     assert t.count() == first.count()
     later = inputs.curated.where(F.col("event_date") > "2026-05-05")
-    sinks.write_curated(later.select(*CURATED_COLUMNS), cur, replace="partitions")
+    sinks.write_curated(later.select(*CURATED_COLUMNS), cur, append=True)
     assert daily_run.register_curated(spark, name, cur).count() == first.count() + later.count()
 
 

@@ -29,18 +29,22 @@ def parse_event_ts(c: str | Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), with_zone.try_cast("timestamp"))
 
 
+def _floor_div(a: Column, b: int) -> Column:
+    """a / b rounded down, in whole numbers (a double can't hold far times to
+    the microsecond)."""
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
+
+
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of an instant."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    return F.date_from_unix_date(_floor_div(F.unix_micros(ts), _MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour_start(ts: str | Column) -> Column:
     """The instant cut down to the start of its UTC hour."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    hours = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR))
-    return F.timestamp_micros(hours * F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_micros(_floor_div(F.unix_micros(ts), _MICROS_PER_HOUR) * F.lit(_MICROS_PER_HOUR))
 
 
 def landing_date(year: str = "year", month: str = "month", day: str = "day") -> Column:

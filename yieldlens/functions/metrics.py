@@ -81,15 +81,19 @@ def exact_mean_parts(c: str | Column, prefix: str) -> list[Column]:
 
     The readings are summed as exact decimals of MEASUREMENT_SCALE digits,
     kept as an integer count of 10^-9 units; NaN and infinities are counted
-    apart.  The sum is independent of order and of partitioning.
+    apart.  The sum is independent of order and of partitioning.  Readings
+    too large for such a decimal are counted; a group with one gets the mean
+    in double precision.
     """
     c = _col(c)
     unit = Decimal(10) ** MEASUREMENT_SCALE
     finite = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-    units = (finite.cast("decimal(27,9)") * F.lit(unit).cast("decimal(10,0)")).cast("decimal(38,0)")
+    units = (finite.try_cast("decimal(27,9)") * F.lit(unit).cast("decimal(10,0)")).cast("decimal(38,0)")
     return [
         F.sum(units).alias(f"{prefix}_units"),
         F.count(finite).alias(f"{prefix}_n"),
+        F.count_if(finite.isNotNull() & units.isNull()).alias(f"{prefix}_large"),
+        F.avg(finite).alias(f"{prefix}_avg"),
         _nan_count(c).alias(f"{prefix}_nan"),
         _pos_inf_count(c).alias(f"{prefix}_pinf"),
         _neg_inf_count(c).alias(f"{prefix}_ninf"),
@@ -115,6 +119,7 @@ def exact_mean_from_parts(prefix: str, digits: int = 3) -> Column:
         F.when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
         .when(pinf > 0, F.lit(float("inf")))
         .when(ninf > 0, F.lit(float("-inf")))
+        .when(F.col(f"{prefix}_large") > 0, F.round(F.col(f"{prefix}_avg"), digits))
         .when(F.col(f"{prefix}_n") > 0, value)
     )
 

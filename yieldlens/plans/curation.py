@@ -12,7 +12,6 @@ instead of being counted by separate jobs.
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 from yieldlens.operators.enrich import curated_rows
 from yieldlens.operators.validate import FabDomain, with_valid
 from yieldlens.schema import RAW_COLUMNS
-from yieldlens.sources import sinks, storage
+from yieldlens.sources import sinks, storage, versions
+from yieldlens.sources.landing import read_landing_folder
 from yieldlens.sources.tables import read_curated
 
 log = logging.getLogger("yieldlens.curation")
@@ -92,7 +92,7 @@ def curate(
         raise EmptyOutputError("no valid rows: refusing to replace the curated table with nothing")
     obs = Observation("raw_counts")
     valid = _counted(flagged, obs).where(F.col("valid")).drop("valid")
-    sinks.write_curated(curated_rows(valid, families), curated_path, replace="table")
+    sinks.write_curated(curated_rows(valid, families), curated_path)
     counts = obs.get
     result = CurationCounts(
         int(counts["raw_rows"]), int(counts["valid_rows"]), int(counts["rejected_rows"]), distinct_rejects
@@ -111,46 +111,29 @@ def curate_day(
     fabs: FabDomain,
     curated_path: str,
     dead_letter_path: str,
-    staging_root: str | None = None,
 ) -> CurationCounts:
     """Merge one landing day into the curated table.
 
-    The day's valid rows, late ones included, go into the (fab, event_date)
-    partitions they belong to.  Only those partitions are rewritten: their
-    rows from other landing days are kept, rows from this landing day are
-    replaced, so running a day again leaves the table unchanged.  The
-    touched partitions come from a narrow scan of the day (partition and
-    landing columns only).  The merged partitions are staged first, because
-    Spark cannot overwrite the files it is reading; a day landing in an
-    empty table is written directly.
+    The day's valid rows, late ones included, join the (fab, event_date)
+    partitions they belong to.  A new day is appended and rewrites no file.
+    When a day runs again, a new version of the table takes the rows of all
+    other days and the day's new rows, so no row of the earlier run stays, in
+    whichever partition it was; readers keep the old version until then.
     """
     flagged = with_valid(raw_day, fabs)
     distinct_rejects = quarantine(flagged, dead_letter_path)
-    valid = flagged.where(F.col("valid")).drop("valid")
-    parts = curated_rows(valid, families).select("fab", "event_date", "year", "month", "day").distinct().collect()
-    touched = {(r.fab, r.event_date) for r in parts}
-    days = {(r.year, r.month, r.day) for r in parts}
     obs = Observation("day_counts")
-    new_rows = curated_rows(_counted(flagged, obs).where(F.col("valid")).drop("valid"), families)
-    staging = None
-    if not storage.has_data_files(spark, curated_path):
-        merged = new_rows
-    else:
-        fab_values = sorted({f for f, _ in touched})
-        dates = sorted({d for _, d in touched if d is not None})
-        date_pred = F.col("event_date").isin(dates) if dates else F.lit(False)
-        if any(d is None for _, d in touched):
-            date_pred = date_pred | F.col("event_date").isNull()
+    rows = curated_rows(_counted(flagged, obs).where(F.col("valid")).drop("valid"), families)
+    again = False
+    if versions.is_published(spark, curated_path):
         same_day = F.lit(False)
-        for y, m, d in days:
-            same_day = same_day | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-        existing = read_curated(spark, curated_path).where(F.col("fab").isin(fab_values) & date_pred)
-        staging = f"{staging_root or curated_path.rstrip('/') + '/_staging'}/{uuid.uuid4().hex}"
-        sinks.write_curated(existing.where(~same_day).unionByName(new_rows), staging, replace="table")
-        merged = read_curated(spark, staging)
-    sinks.write_curated(merged, curated_path, replace="partitions")
-    if staging:
-        storage.delete_own(spark, staging)
+        for d in landing_days(raw_day):
+            same_day = same_day | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+        stored = read_curated(spark, curated_path)
+        again = not stored.where(same_day).isEmpty()
+        if again:
+            rows = stored.where(~same_day).unionByName(rows)
+    sinks.write_curated(rows, curated_path, append=not again)
     seen = obs.get
     result = CurationCounts(
         int(seen.get("raw_rows", 0)), int(seen.get("valid_rows", 0)), int(seen.get("rejected_rows", 0)),
@@ -160,6 +143,21 @@ def curate_day(
     return result
 
 
+def curate_landing_day(
+    spark: SparkSession,
+    landing_root: str,
+    day: date,
+    families: DataFrame,
+    fabs: FabDomain,
+    curated_path: str,
+    dead_letter_path: str,
+) -> CurationCounts:
+    """Merge one day folder of JSON landing files, reading only that folder.
+    Fails, and changes nothing, when the folder doesn't exist."""
+    raw_day = read_landing_folder(spark, landing_root, day)
+    return curate_day(spark, raw_day, families, fabs, curated_path, dead_letter_path)
+
+
 def landing_days(raw: DataFrame) -> list[date]:
     """Distinct landing days of the raw rows, oldest first (a short list)."""
     rows = raw.select("year", "month", "day").distinct().collect()

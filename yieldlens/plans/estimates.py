@@ -67,12 +67,17 @@ def approx_top_failing_chips(cur: DataFrame, k: int = TOP_K) -> DataFrame:
     return counts.orderBy(F.desc("approx_failures"), *_asc("chip_id", "fab")).limit(k)
 
 
-def sampled_fab_yield(cur: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Plant yields from a Bernoulli sample: each row is kept independently
-    with probability `fraction`; the same seed over the same input keeps the
-    same rows."""
-    kept = cur.sample(withReplacement=False, fraction=fraction, seed=seed)
-    out = kept.groupBy("fab").agg(M.rows().alias("sampled_tests"), M.count_true("passed").alias("_p"))
+def sampled_scan(scan: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """The rows of a Parquet scan that a repeatable sample keeps, each with
+    probability `fraction`.  A row is chosen by its file's name, its place in
+    the file and the seed, so the number of cores or tasks doesn't matter."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return scan.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
+
+
+def sampled_fab_yield(sampled: DataFrame) -> DataFrame:
+    """Plant yields estimated from the curated rows of a sample."""
+    out = sampled.groupBy("fab").agg(M.rows().alias("sampled_tests"), M.count_true("passed").alias("_p"))
     out = out.withColumn("est_yield_pct", M.pct_half_up("_p", "sampled_tests"))
     return out.select("fab", "sampled_tests", "est_yield_pct").orderBy(*_asc("fab"))
 

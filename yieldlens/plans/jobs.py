@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.operators.enrich import with_family
+from yieldlens.operators.enrich import curated_rows, with_family
 from yieldlens.operators.validate import with_valid
 from yieldlens.operators.validate import rejects as reject_rows
 from yieldlens.operators.validate import validate as valid_rows
@@ -435,7 +435,8 @@ def approx_top_failing_chips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_fab_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant yields estimated from a repeatable 1% sample."""
-    return estimates.sampled_fab_yield(_curated(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return estimates.sampled_fab_yield(curated_rows(valid_rows(estimates.sampled_scan(i.raw), i.fabs), i.families))
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -371,17 +371,18 @@ def first_pass_yield(cur: DataFrame) -> DataFrame:
     """First-pass and final yield per plant and test.
 
     A unit is a chip under one test at one plant.  Its first attempt is its
-    earliest row by test time (NULLs last, then event_id, reading, outcome,
-    operator) and its final attempt the latest; first-pass yield is the
+    earliest row by test time (then event_id, reading, outcome, operator) and
+    its final attempt the latest; rows without a test time count only when the
+    unit has no other; first-pass yield is the
     share of units whose first attempt passed, final yield the share whose
     last attempt passed.  min_by/max_by combine on the map side, so a chip
     retested many times never sits whole in one task.
     """
-    key = F.struct(
-        F.col("event_ts").isNull(), "event_ts", "event_id", "measurement", "passed", "operator_id"
-    )
+    rest = ["event_ts", "event_id", "measurement", "passed", "operator_id"]
+    first = F.struct(F.col("event_ts").isNull().alias("untimed"), *rest)
+    last = F.struct(F.col("event_ts").isNotNull().alias("timed"), *rest)
     units = cur.groupBy("fab", "test_type", "chip_id").agg(
-        F.min_by("passed", key).alias("_first"), F.max_by("passed", key).alias("_last"), M.rows().alias("_n")
+        F.min_by("passed", first).alias("_first"), F.max_by("passed", last).alias("_last"), M.rows().alias("_n")
     )
     out = units.groupBy("fab", "test_type").agg(
         M.rows().alias("units"),

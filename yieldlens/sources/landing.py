@@ -4,9 +4,7 @@ A landing line is one line of a file under chip_tests/year=/month=/day=.
 Lines are parsed by Spark's JSON parser against the fixed nine-field
 schema (never an inferred one), JVM-side and in parallel.  The typed parse
 nulls a field of the wrong JSON type, keeps the others and marks the line
-in a corrupt-record column.  Only marked lines are parsed a second time, as
-a key-to-text map, to tell a complete object with a badly typed field from
-a broken line.
+in a corrupt-record column.
 """
 
 from __future__ import annotations
@@ -18,9 +16,12 @@ from pyspark.sql import types as T
 from yieldlens.schema import EVENT_FIELDS, EVENT_SCHEMA, LANDING_FIELDS
 
 _CORRUPT = "_corrupt_line"
-_TYPED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+_WRAPPED_SCHEMA = T.StructType(
+    [T.StructField("line", EVENT_SCHEMA), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType())]
+)
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": _CORRUPT}
+_MAP_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = _MAP_OPTIONS | {"columnNameOfCorruptRecord": _CORRUPT}
 
 def is_blank(line: str | Column = "line") -> Column:
     line = F.col(line) if isinstance(line, str) else line
@@ -38,22 +39,34 @@ def key_map(line: str | Column = "line") -> Column:
     """The line's top-level keys mapped to their JSON text; NULL when the
     line is not a JSON object."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.from_json(line, "map<string,string>", {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return F.from_json(line, "map<string,string>", _MAP_OPTIONS)
 
 
 def with_parsed(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add `_typed` (the nine fields), `_bad` (the typed parse failed
-    somewhere) and `_is_object` (the line is one complete JSON object)."""
+    """Add `_typed` (the nine fields), `_bad` (a field has the wrong type) and
+    `_is_object` (the line is one complete JSON object).
+
+    Spark's parser stops after the first value, so each line is parsed as the
+    value of a key that another key follows: it is complete only if the second
+    key is reached and the line brought no key of its own at that level.
+    """
     text = F.col(line)
-    typed = F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS)
-    out = lines.withColumn("_typed", typed).withColumn("_bad", F.col(f"_typed.{_CORRUPT}").isNotNull())
-    whole = F.when(~F.col("_bad"), F.lit(True)).otherwise(key_map(text).isNotNull())
-    return out.withColumn("_is_object", text.rlike(r"\}\s*\z") & whole)
+    wrapped = F.concat(F.lit('{"line":'), text, F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    out = lines.withColumn("_parsed", parsed).withColumn("_typed", F.col("_parsed.line"))
+    # The parser also takes these spellings of infinity, which aren't ours.
+    odd = (F.abs("_typed.measurement") == float("inf")) & text.rlike(r'"measurement"\s*:\s*"?([+-]?INF|\+Infinity)\b')
+    out = out.withColumn("_odd", F.coalesce(odd, F.lit(False)))
+    out = out.withColumn("_bad", F.col(f"_parsed.{_CORRUPT}").isNotNull() | F.col("_odd"))
+    one = ~text.rlike(r"\}\s*,") | (F.size(key_map(wrapped)) == 2)
+    whole = F.col("_parsed.line").isNotNull() & F.col("_parsed.end").isNotNull() & one
+    return out.withColumn("_is_object", F.coalesce(whole & text.rlike(r"\A\s*\{"), F.lit(False)))
 
 
 def event_columns() -> list[Column]:
     """The nine event fields of a parsed line; all NULL for a broken line."""
-    return [F.when(F.col("_is_object"), F.col(f"_typed.{f}")).alias(f) for f in EVENT_FIELDS]
+    usable = {f: F.col("_is_object") for f in EVENT_FIELDS} | {"measurement": F.col("_is_object") & ~F.col("_odd")}
+    return [F.when(usable[f], F.col(f"_typed.{f}")).alias(f) for f in EVENT_FIELDS]
 
 
 def landing_columns(path: str = "path") -> list[Column]:
@@ -79,9 +92,8 @@ def parse_errors(lines: DataFrame) -> DataFrame:
 def unknown_keys(lines: DataFrame, known: list[str] = EVENT_FIELDS) -> DataFrame:
     """Top-level keys outside the known fields, with the number of lines
     holding each (a line counts once per key)."""
-    text = F.col("line")
-    keys = lines.where(~is_blank("line") & text.rlike(r"\}\s*\z")).select(key_map(text).alias("_keys"))
-    keys = keys.where(F.col("_keys").isNotNull()).select(F.explode(F.map_keys("_keys")).alias("key_name"))
+    keys = with_parsed(lines.where(~is_blank("line"))).where("_is_object").select(F.map_keys(key_map("line")).alias("_keys"))
+    keys = keys.select(F.explode(F.array_distinct("_keys")).alias("key_name"))
     keys = keys.where(~F.col("key_name").isin(known))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("line_count"))
 

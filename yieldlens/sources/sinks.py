@@ -9,30 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlens.schema import CURATED_PARTITIONS, EVENT_FIELDS, RAW_SCHEMA
-from yieldlens.sources import storage
+from yieldlens.sources import storage, versions
 
 
-def write_curated(df: DataFrame, path: str, replace: str = "table") -> None:
+def write_curated(df: DataFrame, path: str, append: bool = False) -> None:
     """Store curated rows as Snappy Parquet partitioned by fab and event_date.
 
-    replace="table" replaces the whole table (static overwrite);
-    replace="partitions" replaces only the partitions present in `df`
-    (dynamic overwrite), which merges a landing day into the table.
+    The rows become a new version of the table, which readers get once it is
+    complete; with `append` they are added to the current version, whose files
+    stay as they are.
 
     The rows are rebalanced on the partition columns first, so every
     partition gets files of the advisory size instead of one small file per
     task, and a hot plant-day is split over several writers by adaptive
     execution.
     """
-    mode = {"table": "static", "partitions": "dynamic"}[replace]
+    spark = df.sparkSession
+    append = append and versions.is_published(spark, path)
+    target = versions.current_version(spark, path) if append else versions.new_version(path)
     (
         df.hint("rebalance", *CURATED_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
+        .write.mode("append" if append else "errorifexists")
         .option("compression", "snappy")
         .partitionBy(*CURATED_PARTITIONS)
-        .parquet(path)
+        .parquet(target)
     )
+    if not append:
+        versions.publish(spark, path, target)
 
 
 def append_json(df: DataFrame, path: str) -> None:
@@ -89,11 +92,17 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def register_table(spark: SparkSession, name: str, path: str, schema: str, partitions: Sequence[str]) -> DataFrame:
     """Make a partitioned Parquet folder queryable by name, with every
-    partition on disk visible, including ones written since the last call."""
+    partition on disk visible, including ones written since the last call.
+
+    A name that points to another folder is pointed to this one.  Only names
+    of external tables are taken over, as dropping those leaves their files.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} names a table that keeps its own files")
+        spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(partitions)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet PARTITIONED BY ({cols}) LOCATION '{path}'"
-    )
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({cols}) LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -21,7 +21,7 @@ from yieldlens.streaming.sources import prefer_rocksdb_state
 
 def _replace_folder(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(path)
 
     return write
 
