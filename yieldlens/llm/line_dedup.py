@@ -17,8 +17,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from yieldlens.llm.tables import free_name, other_columns, stored
+from yieldlens.llm.tables import free_name, stored
 from yieldlens.llm.text import byte_texts
 
 
@@ -41,7 +42,12 @@ def _keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.Reco
         )
 
 
-@F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
+_REBUILT = T.StructType(
+    [T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
+)
+
+
+@F.pandas_udf(_REBUILT)
 def _reassemble(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     out = []
     for text, gone in zip(texts, dropped):
