@@ -21,8 +21,7 @@ def cur(spark, sf001):
     return Inputs(spark, sf001).curated.cache()
 
 
-@pytest.mark.parametrize("max_window_values", [0, 10**6])
-def test_nearest_rank_brute_force(spark, max_window_values):
+def test_nearest_rank_brute_force(spark):
     rnd = random.Random(3)
     rows = []
     for g in range(40):
@@ -36,7 +35,7 @@ def test_nearest_rank_brute_force(spark, max_window_values):
     df = spark.createDataFrame(rows, "g int, v double")
     out = {
         r.g: r
-        for r in nearest_rank(df, ["g"], "v", {"p50": "0.5", "p95": "0.95"}, max_window_values=max_window_values).collect()
+        for r in nearest_rank(df, ["g"], "v", {"p50": "0.5", "p95": "0.95"}).collect()
     }
     by = defaultdict(list)
     for g, v in rows:

@@ -3,7 +3,7 @@
     python -m yieldlens list
     python -m yieldlens run JOB DATA_DIR [--show N] [--output PATH]
     python -m yieldlens daily-run --raw PATH --lookups DIR --curated PATH \
-        --dead-letters PATH --result PATH --table NAME [--raw-format json]
+        --dead-letters PATH --result PATH --table NAME [--raw-format json [--day YYYY-MM-DD]]
 
 `run` executes one job of yieldlens.plans.jobs over the tables in DATA_DIR
 and prints its first rows or writes it as Parquet.  `daily-run` runs the
@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import date
 
 from yieldlens.session import build_session
 
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     for opt in ("--raw", "--lookups", "--curated", "--dead-letters", "--result", "--table"):
         daily.add_argument(opt, required=True)
     daily.add_argument("--raw-format", default="parquet", choices=["parquet", "json"])
+    daily.add_argument("--day", type=date.fromisoformat, help="curate only this landing day, YYYY-MM-DD")
     args = parser.parse_args(argv)
 
     if args.cmd == "list":
@@ -72,6 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         tables.read_chip_families(spark, args.lookups),
         tables.read_fab_codes(spark, args.lookups),
         raw_format=args.raw_format,
+        day=args.day,
     )
     summary.show(truncate=False)
     return 0

@@ -28,9 +28,6 @@ _FRACTION_CHUNKS = (18, 18, 16)
 _DIGITS = ["_d0", "_d1", "_d2", "_d3"]
 # Largest number of (group, quantile) targets joined by broadcast.
 MAX_BROADCAST_TARGETS = 1_000_000
-# Groups with at most this many distinct values are ranked with a single
-# running count over their distinct values (one window task holds them).
-MAX_WINDOW_VALUES = 2_000_000
 
 
 def _digit_columns(v: Column) -> dict[str, Column]:
@@ -74,7 +71,6 @@ def nearest_rank(
     value: str,
     quantiles: dict[str, str],
     count_name: str = "readings",
-    max_window_values: int = MAX_WINDOW_VALUES,
 ) -> DataFrame:
     """For each group and each q, the smallest value r of the group such that
     at least q * n of its n values are <= r.
@@ -82,18 +78,11 @@ def nearest_rank(
     `quantiles` maps output column names to q as decimal text, e.g.
     {"p50": "0.5"}.  NULL values are ignored; NaN must be filtered out by
     the caller.  The values are first reduced to one row per (group,
-    distinct value).  When no group has more than `max_window_values`
-    distinct values (estimated with HyperLogLog), a running count over them
-    gives the ranks; otherwise the digit-by-digit search runs.
+    distinct value), then each quantile is located digit by digit.
     """
     keys = list(keys)
     values = df.where(F.col(value).isNotNull()).select(*keys, (F.col(value) + F.lit(0.0)).alias("_v"))
     counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    widest = (
-        values.groupBy(*keys).agg(F.approx_count_distinct("_v", 0.02).alias("_d")).agg(F.max("_d")).first()[0]
-    )
-    if widest is None or widest <= max_window_values:
-        return _by_running_count(counts, keys, quantiles, count_name)
     return _by_digits(_checkpointed(counts), keys, quantiles, count_name)
 
 
@@ -105,17 +94,6 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df
 
 
-def _by_running_count(counts: DataFrame, keys: list[str], quantiles: dict[str, str], count_name: str) -> DataFrame:
-    w_total = Window.partitionBy(*keys)
-    w_run = w_total.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w_run)).withColumn("_n", F.sum("_c").over(w_total))
-    aggs = [F.first("_n").alias(count_name)]
-    for name, q in quantiles.items():
-        target = F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(q)))
-        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col("_v"))).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)
-
-
 def _by_digits(counts: DataFrame, keys: list[str], quantiles: dict[str, str], count_name: str) -> DataFrame:
     counts = counts.withColumns(_digit_columns(F.col("_v")))
     sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
