@@ -147,10 +147,13 @@ def test_fingerprints_estimate_weighted_jaccard(docs, texts):
 
 def test_ppm_is_a_distribution_and_learns(spark, docs):
     words = spark.createDataFrame([(bytearray(w.encode()), 50) for w in WORDS] + [(bytearray(ppm.END), 10)], "word binary, n long")
-    trie = ppm.train_trie(words)
-    start = int.from_bytes(b"\0\0\0\0 ", "big") << 8
-    for context in (start, int.from_bytes(b"\0\0 re", "big") << 8, int.from_bytes(b"qqqqq", "big") << 8):
-        assert sum(10 ** trie.log10(context + ppm.np.arange(256))) == pytest.approx(1)
+    counts = {r.key: r.n for r in ppm.context_counts(words).collect()}
+    starts = [int.from_bytes(c, "big") << 8 for c in (b"\0\0\0\0 ", b"\0\0 re", b"\0 sto", b"xxsto", b"qqqqq")]
+    asked = {start + byte for start in starts for byte in range(256)}
+    rows = [(key, counts.get(key, 0)) for key in asked | set(counts)]
+    scores = {r.key: r.score for r in ppm.key_scores(spark.createDataFrame(rows, "key long, n long")).collect()}
+    for start in starts:
+        assert sum(10 ** scores[start + byte] for byte in range(256)) == pytest.approx(1)
     out = ppm.score_texts(docs, docs["doc_id"] % 2 == 0).collect()
     assert len(out) == docs.count() and all(r.score < 0 and r.n_known <= r.n_tokens for r in out)
 

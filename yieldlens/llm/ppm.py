@@ -7,9 +7,14 @@ context and how often.  A byte is looked up in its longest known context; if
 it never followed that, the model pays for an escape to the next shorter one,
 where all bytes of the longer context are ruled out.
 
+The trie grows with the corpus, so it is never held whole.  All contexts that
+end in the same `SHARED_ORDERS` bytes form a branch; tasks build the branches
+dealt to them and price every byte that occurs there.  Only the top of the
+trie, the shorter contexts, is sent to all tasks.
+
 As contexts end at the word, a word's code length is the same wherever it
-stands.  It is computed once per distinct word, in the distributed word table,
-and joined to the documents.  Words that make up more than one in
+stands.  It is summed up once per distinct word, in the distributed word
+table, and joined to the documents.  Words that make up more than one in
 `FREQUENT_SHARE` of all words are few by definition; their scores are sent to
 all tasks, so only rare words are shuffled and no word is a hot key.
 """
@@ -25,15 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.tables import stored
-from yieldlens.llm.text import byte_texts, word_blocks
+from yieldlens.llm.text import BLOCK, byte_texts, word_blocks
 
 ORDER = 5
 # There are at most this many frequent words.
 FREQUENT_SHARE = 1 << 17
-# The trie keeps a byte after a context if it accounts for one in this many
-# predictions, so each order has at most as many entries at any corpus size.
-# Rarer ones are reached by an escape to a shorter context.
-TRIE_SHARE = 1 << 22
+# Contexts shorter than this are shared by all tasks: bytes after them number
+# at most 256 ** SHARED_ORDERS, whatever the corpus, and far fewer in texts.
+SHARED_ORDERS = 3
 # The end of a text, written where a word could start.
 END = b"\n"
 _WORDS_AT_ONCE = 400_000
@@ -64,38 +68,37 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text", "train").mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every predicted byte of the words, its ORDER previous bytes and
-    itself packed into one number, and where each word's bytes start.
+def context_keys(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every predicted byte, the place of its word in `words`, and its
+    ORDER previous bytes and itself packed into one number; in blocks.
 
     A word is preceded by a blank and ends with one; END has only itself."""
     pad = b"\0" * (ORDER - 1) + b" "
-    text = b"".join([pad + (w if w == END else w + b" ") for w in words])
-    codes = np.frombuffer(text, np.uint8).astype(np.int64)
-    lengths = np.array([len(w) + (w != END) for w in words], np.int64)
-    starts = np.append(0, np.cumsum(lengths))
-    at = np.arange(starts[-1]) + np.repeat(ORDER * np.arange(1, len(words) + 1), lengths)
-    keys = np.zeros(len(at), np.int64)
-    for back in range(ORDER, -1, -1):
-        keys = (keys << 8) | codes[at - back]
-    return keys, starts[:-1]
+    codes = np.frombuffer(b"".join([pad + (w if w == END else w + b" ") for w in words]), np.uint8)
+    ends = np.cumsum([len(w) + (w != END) for w in words], dtype=np.int64)
+    for start in range(0, len(codes) - ORDER * len(words), BLOCK):
+        place = np.arange(start, min(start + BLOCK, ends[-1]))
+        word = np.searchsorted(ends, place, side="right")
+        at = place + ORDER * (word + 1)
+        keys = np.zeros(len(at), np.int64)
+        for back in range(ORDER, -1, -1):
+            keys = (keys << 8) | codes[at - back]
+        yield word, keys
 
 
 def context_counts(words: DataFrame) -> DataFrame:
-    """`order`, `key` (context and byte) and `n` of every order from 0 up."""
+    """`key` (ORDER context bytes and the byte after them) and `n`, how often
+    training texts hold it; 0 for keys of other texts only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, starts = context_keys(batch["word"].to_pylist())
-            times = np.repeat(batch["n"].to_numpy(), np.diff(np.append(starts, len(keys))))
-            keys, at = np.unique(keys, return_inverse=True)
-            sums = np.bincount(at, times).astype(np.int64)
-            yield pa.record_batch([pa.array(keys), pa.array(sums)], names=["key", "n"])
+            times = batch["n"].to_numpy()
+            for word, keys in context_keys(batch["word"].to_pylist()):
+                keys, at = np.unique(keys, return_inverse=True)
+                sums = np.bincount(at, times[word]).astype(np.int64)
+                yield pa.record_batch([pa.array(keys), pa.array(sums)], names=["key", "n"])
 
-    longest = words.where("n > 0").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    longest = stored(longest, "byte-contexts")
-    orders = F.explode(F.array(*[F.struct(F.lit(k).alias("order"), F.col("key").bitwiseAND(F.lit((1 << (8 * k + 8)) - 1)).alias("key")) for k in range(ORDER + 1)]))
-    return longest.select(orders.alias("c"), "n").groupBy("c.order", "c.key").agg(F.sum("n").alias("n"))
+    return words.select("word", "n").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 class Trie:
@@ -143,26 +146,43 @@ class Trie:
         return out
 
 
-def train_trie(words: DataFrame) -> Trie:
-    """The trie of a word table (`word`, `n`)."""
-    counts = stored(context_counts(words), "byte-trie")
-    total = counts.where("order = 0").agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") * TRIE_SHARE >= total).orderBy("order", "key").toArrow()
-    order, key, n = (kept[c].to_numpy() for c in ("order", "key", "n"))
-    return Trie([(key[order == k], n[order == k]) for k in range(ORDER + 1)])
+def key_scores(counts: DataFrame) -> DataFrame:
+    """`key` and `score`, the log10 probability of its byte, for every row of
+    a table of distinct contexts (`key`, `n`)."""
+    ending = lambda order: F.col("key").bitwiseAND(F.lit((1 << (8 * order + 8)) - 1))
+    orders = F.explode(F.array(*[F.struct(F.lit(k).alias("order"), ending(k).alias("key")) for k in range(SHARED_ORDERS)]))
+    top = counts.where("n > 0").select(orders.alias("c"), "n").groupBy("c.order", "c.key").agg(F.sum("n").alias("n")).toArrow()
+    order, key, n = (top.sort_by([("order", "ascending"), ("key", "ascending")])[c].to_numpy() for c in ("order", "key", "n"))
+    shared = [(key[order == k], n[order == k]) for k in range(SHARED_ORDERS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        branch = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("n", pa.int64())]))
+        if not len(branch):
+            return
+        keys, n = branch["key"].to_numpy(), branch["n"].to_numpy()
+        seen, times, levels = keys[n > 0], n[n > 0], []
+        for order in range(SHARED_ORDERS, ORDER + 1):
+            level, at = np.unique(seen & ((1 << (8 * order + 8)) - 1), return_inverse=True)
+            levels.append((level, np.bincount(at, times, len(level)).astype(np.int64)))
+        yield pa.record_batch([pa.array(keys), pa.array(Trie(shared + levels).log10(keys))], names=["key", "score"])
+
+    branch = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED_ORDERS) - 1))
+    return counts.select("key", "n").repartition(branch).mapInArrow(run, "key bigint, score double")
 
 
-def scored_words(words: DataFrame, trie: Trie, base: Column) -> DataFrame:
-    """`words` with `base` and `score`, the log10 probability by the trie."""
+def scored_words(words: DataFrame, base: Column) -> DataFrame:
+    """`word`, `n`, `base` and `score` (the log10 probability by the trie) of
+    a stored word table (`word_id`, `word`, `n`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, starts = context_keys(batch["word"].to_pylist())
-            keys, at = np.unique(keys, return_inverse=True)
-            scores = np.add.reduceat(trie.log10(keys)[at], starts) if len(starts) else np.zeros(0)
-            yield pa.record_batch([*batch.columns, pa.array(scores)], names=["word", "n", "base", "score"])
+            for word, keys in context_keys(batch["word"].to_pylist()):
+                yield pa.record_batch([batch["word_id"].take(pa.array(word)), pa.array(keys)], names=["in_word", "part"])
 
-    return words.select("word", "n", base.alias("base")).mapInArrow(run, "word binary, n bigint, base double, score double")
+    scores = key_scores(stored(context_counts(words), "byte-contexts"))
+    parts = words.select("word_id", "word").mapInArrow(run, "in_word bigint, part bigint")
+    sums = parts.join(scores, parts["part"] == scores["key"]).groupBy("in_word").agg(F.sum("score").alias("score"))
+    return words.join(sums, words["word_id"] == sums["in_word"]).select("word", "n", base.alias("base"), "score")
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", smoothing: float = 0.1) -> DataFrame:
@@ -177,10 +197,10 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    words = stored(word_counts(rows), "word-counts")
+    words = stored(word_counts(rows).withColumn("word_id", F.monotonically_increasing_id()), "word-counts")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("n") + smoothing) / F.lit(total + smoothing * (kinds + 1)))
-    words = stored(scored_words(words, train_trie(words), base), "word-scores")
+    words = stored(scored_words(words, base), "word-scores")
     often = words.where(F.col("n") * FREQUENT_SHARE > total).union(words.where(F.col("word") == F.lit(END)))
     frequent = {r.word: (r.n > 0, r.base, r.score) for r in often.toLocalIterator()}
     kind = rows.schema["id"].dataType.simpleString()
