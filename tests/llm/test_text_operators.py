@@ -158,6 +158,15 @@ def test_ppm_is_a_distribution_and_learns(spark, docs):
     assert len(out) == docs.count() and all(r.score < 0 and r.n_known <= r.n_tokens for r in out)
 
 
+def test_ppm_score_by_hand(spark):
+    rows = spark.createDataFrame([(0, "a A b"), (1, "a"), (2, "b a b")], "doc_id long, text string")
+    out = {r.doc_id: 10**r.score for r in ppm.score_texts(rows, rows["doc_id"] == 0).collect()}
+    # Four training tokens: a twice, b and the end once.
+    a, b, end = 1.5 / 4, 0.5 / 4, 0.5 / 4
+    assert out[1] == pytest.approx(a * 0.9 * end / (1 - a))
+    assert out[2] == pytest.approx(b * 0.9 * a / (1 - b) * 0.1 / 2 * 1.8 / 3 * end / (1 - a - b))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     ranks = byte_bpe.read_ranks()

@@ -1,26 +1,31 @@
 """Language-model scores by prediction by partial matching (PPM).
 
-Texts are word sequences.  A word's bytes are predicted one by one, each from
-the bytes before it, back to the blank that starts the word.  A trie of byte
-contexts, counted over all training texts, tells which bytes followed each
-context and how often.  A byte is looked up in its longest known context; if
-it never followed that, the model pays for an escape to the next shorter one,
-where all bytes of the longer context are ruled out.
+Texts are word sequences, and each word is looked up in ever shorter contexts.
+First come the words that the text held so far.  If the word isn't among them,
+the model pays for an escape to the words of all training texts, where the
+frequent words just tried are ruled out.  If it isn't there either, a second
+escape leads to its spelling: its bytes are predicted one by one, each from the
+bytes before it, back to the blank that starts the word.  A trie of byte
+contexts, counted over the distinct training words, tells which bytes followed
+each context and how often.  A byte that never followed its longest known
+context costs an escape to the next shorter one, where all bytes of the longer
+context are ruled out.
 
 The trie grows with the corpus, so it is never held whole.  All contexts that
 end in the same `SHARED_ORDERS` bytes form a branch; tasks build the branches
 dealt to them and price every byte that occurs there.  Only the top of the
 trie, the shorter contexts, is sent to all tasks.
 
-As contexts end at the word, a word's code length is the same wherever it
-stands.  It is summed up once per distinct word, in the distributed word
-table, and joined to the documents.  Words that make up more than one in
-`FREQUENT_SHARE` of all words are few by definition; their scores are sent to
-all tasks, so only rare words are shuffled and no word is a hot key.
+What a word costs after the first escape is the same in every text.  It is
+computed once per distinct word, in the distributed word table, and joined to
+the documents.  Words that make up more than one in `FREQUENT_SHARE` of all
+words are few by definition; their scores are sent to all tasks, so only rare
+words are shuffled and no word is a hot key.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,6 +38,10 @@ from yieldlens.llm.tables import stored
 from yieldlens.llm.text import BLOCK, byte_texts, word_blocks
 
 ORDER = 5
+# Taken off the count of every known word and left for the escape, in the
+# corpus and in one text.  A text's own words say less about those to come.
+CORPUS_DISCOUNT = 0.5
+TEXT_DISCOUNT = 0.9
 # There are at most this many frequent words.
 FREQUENT_SHARE = 1 << 17
 # Contexts shorter than this are shared by all tasks: bytes after them number
@@ -88,14 +97,14 @@ def context_keys(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def context_counts(words: DataFrame) -> DataFrame:
     """`key` (ORDER context bytes and the byte after them) and `n`, how often
-    training texts hold it; 0 for keys of other texts only."""
+    the distinct training words hold it; 0 for keys of other words only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            times = batch["n"].to_numpy()
+            known = batch["n"].to_numpy() > 0
             for word, keys in context_keys(batch["word"].to_pylist()):
                 keys, at = np.unique(keys, return_inverse=True)
-                sums = np.bincount(at, times[word]).astype(np.int64)
+                sums = np.bincount(at, known[word]).astype(np.int64)
                 yield pa.record_batch([pa.array(keys), pa.array(sums)], names=["key", "n"])
 
     return words.select("word", "n").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
@@ -170,9 +179,10 @@ def key_scores(counts: DataFrame) -> DataFrame:
     return counts.select("key", "n").repartition(branch).mapInArrow(run, "key bigint, score double")
 
 
-def scored_words(words: DataFrame, base: Column) -> DataFrame:
-    """`word`, `n`, `base` and `score` (the log10 probability by the trie) of
-    a stored word table (`word_id`, `word`, `n`)."""
+def scored_words(words: DataFrame, base: Column, total: int, kinds: int) -> DataFrame:
+    """`word`, `n`, `base` and `score` (the log10 probability where the text's
+    own words don't help) of a stored word table (`word_id`, `word`, `n`) with
+    `kinds` training words that occur `total` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,9 +190,21 @@ def scored_words(words: DataFrame, base: Column) -> DataFrame:
                 yield pa.record_batch([batch["word_id"].take(pa.array(word)), pa.array(keys)], names=["in_word", "part"])
 
     scores = key_scores(stored(context_counts(words), "byte-contexts"))
-    parts = words.select("word_id", "word").mapInArrow(run, "in_word bigint, part bigint")
-    sums = parts.join(scores, parts["part"] == scores["key"]).groupBy("in_word").agg(F.sum("score").alias("score"))
-    return words.join(sums, words["word_id"] == sums["in_word"]).select("word", "n", base.alias("base"), "score")
+    parts = words.where("n = 0").select("word_id", "word").mapInArrow(run, "in_word bigint, part bigint")
+    sums = parts.join(scores, parts["part"] == scores["key"]).groupBy("in_word").agg(F.sum("score").alias("spelling"))
+    known = F.log10((F.col("n") - CORPUS_DISCOUNT) / F.lit(max(total, 1)))
+    escape = math.log10(CORPUS_DISCOUNT * kinds / total) if total else 0.0
+    score = F.when(F.col("n") > 0, known).otherwise(F.col("spelling") + escape)
+    return words.join(sums, words["word_id"] == sums["in_word"], "left").select("word", "n", base.alias("base"), score.alias("score"))
+
+
+def own_words_log10(times: Counter) -> float:
+    """log10 probability of what a text's own words settle: which words are
+    repeated, and where the model escapes to a new one."""
+    new, all_ = len(times), sum(times.values())
+    once = math.lgamma(1 - TEXT_DISCOUNT)
+    out = math.lgamma(new) + (new - 1) * math.log(TEXT_DISCOUNT) - math.lgamma(all_)
+    return (out + sum(math.lgamma(n - TEXT_DISCOUNT) - once for n in times.values() if n > 1)) / math.log(10)
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", smoothing: float = 0.1) -> DataFrame:
@@ -192,17 +214,17 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     lower-cased) and one end.  Returns `id_col`, `n_tokens`, `n_known` (tokens
     seen in training), `train_tokens` (their number), `base_score` (smoothed
     word frequencies) and `score` (the PPM model).  A missing text is an empty
-    one, which is just its end.  Without training rows, every byte is equally
-    likely.
+    one, which is just its end.  Without training rows, every byte of a new
+    word is equally likely.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     words = stored(word_counts(rows).withColumn("word_id", F.monotonically_increasing_id()), "word-counts")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("n") + smoothing) / F.lit(total + smoothing * (kinds + 1)))
-    words = stored(scored_words(words, base), "word-scores")
+    words = stored(scored_words(words, base, total, kinds), "word-scores")
     often = words.where(F.col("n") * FREQUENT_SHARE > total).union(words.where(F.col("word") == F.lit(END)))
-    frequent = {r.word: (r.n > 0, r.base, r.score) for r in often.toLocalIterator()}
+    frequent = {r.word: (r.n > 0, r.base, r.score, 10**r.score) for r in often.toLocalIterator()}
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,12 +237,14 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                 for some in word_blocks(text):
                     own.update(some)
                 own[END] = 1
-                known, base, score = 0, 0.0, 0.0
+                known, base, score, left = 0, 0.0, own_words_log10(own), 1.0
                 for word, n in own.items():
+                    score -= math.log10(left)
                     if found := frequent.get(word):
                         known += n * found[0]
                         base += n * found[1]
-                        score += n * found[2]
+                        score += found[2]
+                        left -= found[3]
                     else:
                         rare.append(word)
                         times.append(n)
@@ -246,7 +270,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         F.sum("n_tokens").alias("n_tokens"),
         often_or("n_known", F.col("times") * (F.col("n") > 0).cast("int")).alias("n_known"),
         often_or("base_score", F.col("times") * F.col("base")).alias("base_score"),
-        often_or("score", F.col("times") * F.col("word_score")).alias("score"),
+        often_or("score", F.col("word_score")).alias("score"),
     )
     # Rows equal in id and text were added up; share the sums out again.
     each = lambda c: (F.col(c) / F.col("rows")).cast("long").alias(c)
