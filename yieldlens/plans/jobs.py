@@ -452,3 +452,13 @@ def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_interval_by_fab_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yield per plant and product with its 95% Wilson interval."""
     return R.yield_interval_by_fab_and_type(_curated(spark, data_dir))
+
+
+def failure_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of failed tests per plant and test against its three-sigma limits."""
+    return R.failure_control_chart(_curated(spark, data_dir))
+
+
+def screen_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed tests whose reading lies far outside their product's usual range."""
+    return R.screen_outlier_readings(_curated(spark, data_dir))

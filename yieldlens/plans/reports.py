@@ -36,7 +36,7 @@ def _yield_groups(
     passes: str | None = None,
     failures: str | None = None,
     unknown: str | None = None,
-    pct: str = "yield_pct",
+    pct: str | None = "yield_pct",
 ) -> DataFrame:
     """Rows, passes, failures and yield per group; NULL outcomes count in the
     total only."""
@@ -422,3 +422,50 @@ def yield_interval_by_fab_and_type(cur: DataFrame, z: float = Z_95) -> DataFrame
     return out.select("fab", "chip_type", "total_tests", "passes", "yield_pct", "yield_low_pct", "yield_high_pct").orderBy(
         *_asc("yield_pct", "fab", "chip_type")
     )
+
+
+def failure_control_chart(cur: DataFrame) -> DataFrame:
+    """Share of failed tests per plant, test and day against its three-sigma
+    limits, to find the days that need an investigation.
+
+    The centre line is the plant's share for that test over all days; limits
+    widen on days with few tests.  The window runs over the daily counts.
+    """
+    dated = cur.where(F.col("event_date").isNotNull())
+    daily = _yield_groups(dated, ["fab", "test_type", "event_date"], "tests", failures="failures", pct=None)
+    line = Window.partitionBy("fab", "test_type")
+    all_failures, all_tests = F.sum("failures").over(line), F.sum("tests").over(line)
+    daily = daily.withColumn("_p", all_failures / all_tests).withColumn("center_pct", M.pct_half_up(all_failures, all_tests))
+    reach = F.lit(3.0) * F.sqrt(F.col("_p") * (F.lit(1.0) - F.col("_p")) / F.col("tests"))
+    out = daily.withColumns(
+        {
+            "fail_pct": M.pct_half_up("failures", "tests"),
+            "lower_pct": F.round(F.greatest((F.col("_p") - reach) * 100, F.lit(0.0)), 2),
+            "upper_pct": F.round(F.least((F.col("_p") + reach) * 100, F.lit(100.0)), 2),
+        }
+    )
+    above, below = F.col("fail_pct") > F.col("upper_pct"), F.col("fail_pct") < F.col("lower_pct")
+    return out.select(
+        "fab", "test_type", "event_date", "tests", "failures", "fail_pct", "center_pct", "lower_pct", "upper_pct",
+        F.when(above, "above").when(below, "below").otherwise("in").alias("signal"),
+    )
+
+
+def screen_outlier_readings(cur: DataFrame, min_readings: int = 30, sigmas: float = 6.0) -> DataFrame:
+    """Tests that passed although their reading lies far outside what the same
+    product shows on that test at that plant (part average testing).
+
+    Limits lie `sigmas` robust standard deviations, (p75 - p25) / 1.35, around
+    the median.  Groups of fewer than `min_readings` readings are not judged.
+    """
+    keys = ["fab", "chip_type", "test_type"]
+    reading = F.col("measurement")
+    passed = cur.where(F.col("passed") & F.col("test_type").isNotNull() & ~F.isnan(reading) & (F.abs(reading) != float("inf")))
+    found = nearest_rank(passed, keys, "measurement", {"q1": "0.25", "q2": "0.5", "q3": "0.75"})
+    reach = F.lit(sigmas) * (F.col("q3") - F.col("q1")) / F.lit(1.35)
+    limits = found.where(F.col("readings") >= min_readings).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], (F.col("q2") - reach).alias("low_limit"), (F.col("q2") + reach).alias("high_limit")
+    )
+    same = (F.col("fab") == F.col("_fab")) & (F.col("test_type") == F.col("_test_type")) & F.col("chip_type").eqNullSafe(F.col("_chip_type"))
+    out = passed.join(limits, same).where((reading < F.col("low_limit")) | (reading > F.col("high_limit")))
+    return out.select("event_id", "chip_id", "chip_type", "fab", "test_type", "event_ts", "measurement", "low_limit", "high_limit")
