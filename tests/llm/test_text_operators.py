@@ -2,6 +2,7 @@
 made up for the tests."""
 
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -146,9 +147,9 @@ def test_fingerprints_estimate_weighted_jaccard(docs, texts):
 
 
 def test_ppm_is_a_distribution_and_learns(spark, docs):
-    words = spark.createDataFrame([(bytearray(w.encode()), 50) for w in WORDS] + [(bytearray(ppm.END), 10)], "word binary, n long")
-    counts = {r.key: r.n for r in ppm.context_counts(words).collect()}
-    starts = [int.from_bytes(c, "big") << 8 for c in (b"\0\0\0\0 ", b"\0\0 re", b"\0 sto", b"xxsto", b"qqqqq")]
+    running = spark.createDataFrame([(" ".join(WORDS), True)] * 50 + [("only asked", False)], "text string, train boolean")
+    counts = {r.key: r.n for r in ppm.context_counts(running).collect()}
+    starts = [int.from_bytes(c, "big") << 8 for c in (b"\xff" * 5, b"ed gr", b"\0 sto", b"xxsto", b"qqqqq")]
     asked = {start + byte for start in starts for byte in range(256)}
     rows = [(key, counts.get(key, 0)) for key in asked | set(counts)]
     scores = {r.key: r.score for r in ppm.key_scores(spark.createDataFrame(rows, "key long, n long")).collect()}
@@ -158,13 +159,45 @@ def test_ppm_is_a_distribution_and_learns(spark, docs):
     assert len(out) == docs.count() and all(r.score < 0 and r.n_known <= r.n_tokens for r in out)
 
 
-def test_ppm_score_by_hand(spark):
-    rows = spark.createDataFrame([(0, "a A b"), (1, "a"), (2, "b a b")], "doc_id long, text string")
-    out = {r.doc_id: 10**r.score for r in ppm.score_texts(rows, rows["doc_id"] == 0).collect()}
-    # Four training tokens: a twice, b and the end once.
-    a, b, end = 1.5 / 4, 0.5 / 4, 0.5 / 4
-    assert out[1] == pytest.approx(a * 0.9 * end / (1 - a))
-    assert out[2] == pytest.approx(b * 0.9 * a / (1 - b) * 0.1 / 2 * 1.8 / 3 * end / (1 - a - b))
+def ppm_log10(trained, text, order=5):
+    """Byte by byte, with the contexts in a plain dictionary."""
+    follow = defaultdict(Counter)
+    for t in trained:
+        t = b"\xff" * order + t.encode() + b"\xff"
+        for i in range(order, len(t)):
+            for k in range(order + 1):
+                follow[t[i - k : i]][t[i]] += 1
+    text, out = b"\xff" * order + text.encode() + b"\xff", 0.0
+    for i in range(order, len(text)):
+        barred = set()
+        for k in range(order, -1, -1):
+            open_ = {b: n for b, n in follow[text[i - k : i]].items() if b not in barred}
+            mass = sum(open_.values()) + len(open_)
+            if text[i] in open_:
+                out += math.log10(open_[text[i]] / mass)
+                break
+            out += math.log10(len(open_) / mass) if open_ else 0
+            barred |= set(open_)
+        else:
+            out -= math.log10(256 - len(barred))
+    return out
+
+
+def test_ppm_prices_every_byte_in_its_context(spark):
+    trained = ["The cat sat on the mat.\nThe dog sat on the log.", "a cat and a dog", "a cat and a dog", "ß"]
+    asked = ["the dog sat on the mat", "mat the on sat dog the", "THE zebra", "", None]
+    rows = spark.createDataFrame([*enumerate(trained + asked), (0, trained[0])], "doc_id long, text string")
+    out = ppm.score_texts(rows, rows["doc_id"] < len(trained)).collect()
+    assert len(out) == len(trained + asked) + 1
+    score = {r.doc_id: r.score for r in out}
+    for i, text in enumerate(trained + asked):
+        assert score[i] == pytest.approx(ppm_log10([*trained, trained[0]], text or ""))
+    assert score[4] > score[5] + 3  # the same words, shuffled
+    words = Counter(w for t in [*trained, trained[0]] for w in [*t.lower().split(), "\n"])
+    for r in out:
+        own = [*((trained + asked)[r.doc_id] or "").lower().split(), "\n"]
+        assert (r.n_tokens, r.n_known) == (len(own), sum(w in words for w in own))
+        assert r.base_score == pytest.approx(sum(math.log10((words[w] + 0.1) / (words.total() + 0.1 * (len(words) + 1))) for w in own))
 
 
 def test_empty_tables(spark, docs):

@@ -1,31 +1,26 @@
 """Language-model scores by prediction by partial matching (PPM).
 
-Texts are word sequences, and each word is looked up in ever shorter contexts.
-First come the words that the text held so far.  If the word isn't among them,
-the model pays for an escape to the words of all training texts, where the
-frequent words just tried are ruled out.  If it isn't there either, a second
-escape leads to its spelling: its bytes are predicted one by one, each from the
-bytes before it, back to the blank that starts the word.  A trie of byte
-contexts, counted over the distinct training words, tells which bytes followed
-each context and how often.  A byte that never followed its longest known
-context costs an escape to the next shorter one, where all bytes of the longer
-context are ruled out.
+A text is scored by its code length: its bytes are predicted one by one, each
+from the `ORDER` bytes before it, across blanks and line ends, and so is its
+end.  A trie of byte contexts, counted over the running training texts, tells
+how often which byte followed each context.  A byte that never followed its
+longest known context costs an escape to the next shorter one, where all bytes
+of the longer context are ruled out.
 
 The trie grows with the corpus, so it is never held whole.  All contexts that
 end in the same `SHARED_ORDERS` bytes form a branch; tasks build the branches
 dealt to them and price every byte that occurs there.  Only the top of the
 trie, the shorter contexts, is sent to all tasks.
 
-What a word costs after the first escape is the same in every text.  It is
-computed once per distinct word, in the distributed word table, and joined to
-the documents.  Words that make up more than one in `FREQUENT_SHARE` of all
-words are few by definition; their scores are sent to all tasks, so only rare
-words are shuffled and no word is a hot key.
+The prices are then looked up for every byte of every text.  Contexts that
+make up more than one in `FREQUENT_CONTEXTS` of all bytes are few by
+definition; their prices are sent to all tasks, so only rare contexts are
+shuffled and none is a hot key.  Word frequencies, which give a simpler score
+to compare with, are looked up the same way.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -38,18 +33,18 @@ from yieldlens.llm.tables import stored
 from yieldlens.llm.text import BLOCK, byte_texts, word_blocks
 
 ORDER = 5
-# Taken off the count of every known word and left for the escape, in the
-# corpus and in one text.  A text's own words say less about those to come.
-CORPUS_DISCOUNT = 0.5
-TEXT_DISCOUNT = 0.9
-# There are at most this many frequent words.
-FREQUENT_SHARE = 1 << 17
+# There are at most this many frequent words, and frequent contexts.
+FREQUENT_WORDS = 1 << 20
+FREQUENT_CONTEXTS = 1 << 23
 # Contexts shorter than this are shared by all tasks: bytes after them number
 # at most 256 ** SHARED_ORDERS, whatever the corpus, and far fewer in texts.
 SHARED_ORDERS = 3
-# The end of a text, written where a word could start.
+# The end of a text among its words, written where a word could start.
 END = b"\n"
+# What stands before and after a text's bytes; no UTF-8 text holds it.
+BORDER = b"\xff"
 _WORDS_AT_ONCE = 400_000
+_BYTES_AT_ONCE = 1 << 23
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -77,37 +72,44 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text", "train").mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def context_keys(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For every predicted byte, the place of its word in `words`, and its
-    ORDER previous bytes and itself packed into one number; in blocks.
+def context_keys(text: bytes) -> Iterator[np.ndarray]:
+    """For every byte of the text and for its end, the ORDER previous bytes and
+    itself packed into one number; in blocks."""
+    codes = np.frombuffer(BORDER * ORDER + text + BORDER, np.uint8)
+    for start in range(0, len(text) + 1, BLOCK):
+        block = codes[start : start + BLOCK + ORDER]
+        keys = np.zeros(len(block) - ORDER, np.int64)
+        for at in range(ORDER + 1):
+            keys <<= 8
+            keys |= block[at : at + len(keys)]
+        yield keys
 
-    A word is preceded by a blank and ends with one; END has only itself."""
-    pad = b"\0" * (ORDER - 1) + b" "
-    codes = np.frombuffer(b"".join([pad + (w if w == END else w + b" ") for w in words]), np.uint8)
-    ends = np.cumsum([len(w) + (w != END) for w in words], dtype=np.int64)
-    for start in range(0, len(codes) - ORDER * len(words), BLOCK):
-        place = np.arange(start, min(start + BLOCK, ends[-1]))
-        word = np.searchsorted(ends, place, side="right")
-        at = place + ORDER * (word + 1)
-        keys = np.zeros(len(at), np.int64)
-        for back in range(ORDER, -1, -1):
-            keys = (keys << 8) | codes[at - back]
-        yield word, keys
 
-
-def context_counts(words: DataFrame) -> DataFrame:
-    """`key` (ORDER context bytes and the byte after them) and `n`, how often
-    the distinct training words hold it; 0 for keys of other words only."""
+def context_counts(texts: DataFrame) -> DataFrame:
+    """`key` (ORDER context bytes and the byte after them), `n`, how often
+    training texts hold it, and `uses`, how often all texts do, from `text` and
+    `train`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def out() -> pa.RecordBatch:
+            keys, uses = np.unique(np.concatenate(held), return_counts=True)
+            return pa.record_batch([pa.array(keys >> 1), pa.array(uses * (keys & 1)), pa.array(uses)], names=["key", "n", "uses"])
+
         for batch in batches:
-            known = batch["n"].to_numpy() > 0
-            for word, keys in context_keys(batch["word"].to_pylist()):
-                keys, at = np.unique(keys, return_inverse=True)
-                sums = np.bincount(at, known[word]).astype(np.int64)
-                yield pa.record_batch([pa.array(keys), pa.array(sums)], names=["key", "n"])
+            for text, train in zip(byte_texts(batch["text"]), batch["train"].to_pylist()):
+                for keys in context_keys(text):
+                    held.append(keys << 1 | int(train))
+                    size += len(keys)
+                    if size > _BYTES_AT_ONCE:
+                        yield out()
+                        held, size = [], 0
+        if held:
+            yield out()
 
-    return words.select("word", "n").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = texts.select("text", "train").mapInArrow(run, "key bigint, n bigint, uses bigint")
+    return counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 class Trie:
@@ -179,55 +181,57 @@ def key_scores(counts: DataFrame) -> DataFrame:
     return counts.select("key", "n").repartition(branch).mapInArrow(run, "key bigint, score double")
 
 
-def scored_words(words: DataFrame, base: Column, total: int, kinds: int) -> DataFrame:
-    """`word`, `n`, `base` and `score` (the log10 probability where the text's
-    own words don't help) of a stored word table (`word_id`, `word`, `n`) with
-    `kinds` training words that occur `total` times."""
+def byte_scores(rows: DataFrame) -> DataFrame:
+    """`id`, `digest` and parts of the `score` of each row (`id`, `digest`,
+    `text`, `train`); they add up to the log10 probability of its bytes."""
+    counts = stored(context_counts(rows), "byte-contexts")
+    prices = stored(key_scores(counts), "byte-scores")
+    total = counts.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
+    often = counts.where(F.col("uses") * FREQUENT_CONTEXTS > total).join(prices, "key").select("key", "score").toArrow().sort_by("key")
+    # A last key above all others, so that every search ends at a key.
+    frequent, price = np.append(often["key"].to_numpy(), 1 << 62), np.append(often["score"].to_numpy(), 0.0)
+    kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
         for batch in batches:
-            for word, keys in context_keys(batch["word"].to_pylist()):
-                yield pa.record_batch([batch["word_id"].take(pa.array(word)), pa.array(keys)], names=["in_word", "part"])
-
-    scores = key_scores(stored(context_counts(words), "byte-contexts"))
-    parts = words.where("n = 0").select("word_id", "word").mapInArrow(run, "in_word bigint, part bigint")
-    sums = parts.join(scores, parts["part"] == scores["key"]).groupBy("in_word").agg(F.sum("score").alias("spelling"))
-    known = F.log10((F.col("n") - CORPUS_DISCOUNT) / F.lit(max(total, 1)))
-    escape = math.log10(CORPUS_DISCOUNT * kinds / total) if total else 0.0
-    score = F.when(F.col("n") > 0, known).otherwise(F.col("spelling") + escape)
-    return words.join(sums, words["word_id"] == sums["in_word"], "left").select("word", "n", base.alias("base"), score.alias("score"))
-
-
-def own_words_log10(times: Counter) -> float:
-    """log10 probability of what a text's own words settle: which words are
-    repeated, and where the model escapes to a new one."""
-    new, all_ = len(times), sum(times.values())
-    once = math.lgamma(1 - TEXT_DISCOUNT)
-    out = math.lgamma(new) + (new - 1) * math.log(TEXT_DISCOUNT) - math.lgamma(all_)
-    return (out + sum(math.lgamma(n - TEXT_DISCOUNT) - once for n in times.values() if n > 1)) / math.log(10)
+            if not len(batch):
+                continue
+            sums, rare, times, doc = np.zeros(len(batch)), [], [], []
+            for row, text in enumerate(byte_texts(batch["text"])):
+                for keys in context_keys(text):
+                    keys.sort()
+                    at = np.searchsorted(frequent, keys)
+                    known = frequent[at] == keys
+                    sums[row] += price[at[known]].sum()
+                    left, n = np.unique(keys[~known], return_counts=True)
+                    rare.append(left)
+                    times.append(n)
+                    doc.append(np.full(len(left), row))
+            # Sums get keys of their own below zero, which no context has.
+            own = -1 - done - np.arange(len(batch))
+            done += len(batch)
+            at = pa.array(np.concatenate([np.arange(len(batch)), *doc]))
+            yield pa.record_batch(
+                [batch["id"].take(at), batch["digest"].take(at), pa.array(np.concatenate([own, *rare])), pa.array(np.concatenate([sums, *times]))],
+                names=["id", "digest", "part", "times"],
+            )
 
+    parts = rows.select("id", "digest", "text").mapInArrow(run, f"id {kind}, digest bigint, part bigint, times double")
+    parts = parts.join(prices, parts["part"] == prices["key"], "left")
+    return parts.select("id", "digest", (F.col("times") * F.coalesce("score", F.lit(1.0))).alias("score"))
 
-def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", smoothing: float = 0.1) -> DataFrame:
-    """Log10 probabilities of every row's text.
 
-    Learns from the rows where `train` holds.  Tokens are the words (A-Z
-    lower-cased) and one end.  Returns `id_col`, `n_tokens`, `n_known` (tokens
-    seen in training), `train_tokens` (their number), `base_score` (smoothed
-    word frequencies) and `score` (the PPM model).  A missing text is an empty
-    one, which is just its end.  Without training rows, every byte of a new
-    word is equally likely.
-    """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    words = stored(word_counts(rows).withColumn("word_id", F.monotonically_increasing_id()), "word-counts")
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    base = F.log10((F.col("n") + smoothing) / F.lit(total + smoothing * (kinds + 1)))
-    words = stored(scored_words(words, base, total, kinds), "word-scores")
-    often = words.where(F.col("n") * FREQUENT_SHARE > total).union(words.where(F.col("word") == F.lit(END)))
-    frequent = {r.word: (r.n > 0, r.base, r.score, 10**r.score) for r in often.toLocalIterator()}
+def word_scores(rows: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """`id`, `digest` and parts of `n_tokens`, `n_known` and `base_score` of
+    each row, from a stored word table (`word`, `n`, `base`).  `n_tokens` is
+    missing but in one part per row."""
+    often = words.where(F.col("n") * FREQUENT_WORDS > total).union(words.where(F.col("word") == F.lit(END)))
+    frequent = {r.word: (r.n > 0, r.base) for r in often.toLocalIterator()}
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
         for batch in batches:
             if not len(batch):
                 continue
@@ -237,41 +241,56 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                 for some in word_blocks(text):
                     own.update(some)
                 own[END] = 1
-                known, base, score, left = 0, 0.0, own_words_log10(own), 1.0
+                known, base = 0, 0.0
                 for word, n in own.items():
-                    score -= math.log10(left)
                     if found := frequent.get(word):
                         known += n * found[0]
                         base += n * found[1]
-                        score += found[2]
-                        left -= found[3]
                     else:
                         rare.append(word)
                         times.append(n)
                         doc.append(row)
-                sums.append((sum(own.values()), known, base, score))
+                sums.append((sum(own.values()), known, base))
             none = [None] * len(rare)
             columns = [[*c, *none] for c in zip(*sums)]
             at = pa.array([*range(len(sums)), *doc])
+            # Sums get words of their own with a blank, which no word has.
+            own_words = [b" %d" % (done + row) for row in range(len(sums))]
+            done += len(sums)
             yield pa.record_batch(
-                [batch["id"].take(at), batch["digest"].take(at), pa.array([None] * len(sums) + rare, pa.binary()), pa.array([0] * len(sums) + times, pa.int64()),
-                 *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))],
-                names=["id", "digest", "word", "times", "n_tokens", "n_known", "base_score", "score"],
+                [batch["id"].take(at), batch["digest"].take(at), pa.array(own_words + rare, pa.binary()), pa.array([0] * len(sums) + times, pa.int64()),
+                 *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.float64())))],
+                names=["id", "digest", "part", "times", "n_tokens", "known", "sum"],
             )
 
     parts = rows.select("id", "digest", "text").mapInArrow(
-        run, f"id {kind}, digest bigint, word binary, times bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        run, f"id {kind}, digest bigint, part binary, times bigint, n_tokens bigint, known bigint, sum double"
     )
-    looked_up = words.toDF("rare_word", "n", "base", "word_score")
-    parts = parts.join(looked_up, parts["word"] == looked_up["rare_word"], "left")
-    often_or = lambda part, rare: F.sum(F.coalesce(part, rare))
-    sums = parts.groupBy("id", "digest").agg(
-        F.count("n_tokens").alias("rows"),
-        F.sum("n_tokens").alias("n_tokens"),
-        often_or("n_known", F.col("times") * (F.col("n") > 0).cast("int")).alias("n_known"),
-        often_or("base_score", F.col("times") * F.col("base")).alias("base_score"),
-        often_or("score", F.col("word_score")).alias("score"),
+    parts = parts.join(words, parts["part"] == words["word"], "left")
+    return parts.select(
+        "id", "digest", "n_tokens",
+        F.coalesce("known", F.col("times") * (F.col("n") > 0).cast("int")).alias("n_known"),
+        F.coalesce("sum", F.col("times") * F.col("base")).alias("base_score"),
     )
+
+
+def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", smoothing: float = 0.1) -> DataFrame:
+    """Log10 probabilities of every row's text.
+
+    Learns from the rows where `train` holds.  Tokens are the words (A-Z
+    lower-cased) and one end.  Returns `id_col`, `n_tokens`, `n_known` (tokens
+    seen in training), `train_tokens` (their number), `base_score` (smoothed
+    word frequencies) and `score` (the PPM model, over all bytes as they are).
+    A missing text is an empty one, which is just its end.  Without training
+    rows, every byte is equally likely.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    words = stored(word_counts(rows), "word-counts")
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    words = words.withColumn("base", F.log10((F.col("n") + smoothing) / F.lit(total + smoothing * (kinds + 1))))
+    parts = word_scores(rows, words, total).unionByName(byte_scores(rows), allowMissingColumns=True)
+    sums = parts.groupBy("id", "digest").agg(F.count("n_tokens").alias("rows"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     # Rows equal in id and text were added up; share the sums out again.
     each = lambda c: (F.col(c) / F.col("rows")).cast("long").alias(c)
     out = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
