@@ -183,7 +183,10 @@ def ppm_log10(trained, text, order=5):
     return out
 
 
-def test_ppm_prices_every_byte_in_its_context(spark):
+@pytest.mark.parametrize("frequent", [1 << 23, 20])
+def test_ppm_prices_every_byte_in_its_context(spark, monkeypatch, frequent):
+    monkeypatch.setattr(ppm, "FREQUENT_CONTEXTS", frequent)
+    monkeypatch.setattr(ppm, "FREQUENT_WORDS", frequent)
     trained = ["The cat sat on the mat.\nThe dog sat on the log.", "a cat and a dog", "a cat and a dog", "ß"]
     asked = ["the dog sat on the mat", "mat the on sat dog the", "THE zebra", "", None]
     rows = spark.createDataFrame([*enumerate(trained + asked), (0, trained[0])], "doc_id long, text string")
