@@ -41,6 +41,15 @@ def test_toxicity_of_unseen_spellings(spark):
     assert len({r.s for r in odd.collect()}) == 1
 
 
+def test_toxicity_of_insults_that_few_texts_hold():
+    rnd = random.Random(4)
+    # Random letters stand for insults; each is in about eight texts.
+    insults = ["".join(rnd.choices("bdfgjnpqvwxyz", k=9)) for _ in range(50)]
+    made = [text(rnd, "aa") + (f" {rnd.choice(insults)} " if i % 2 else " ") + text(rnd, "aa") for i in range(1000)]
+    model = toxicity.train([toxicity.bag(t) for t in made[:800]], np.arange(800) % 2)
+    assert sum((model.score(made[i]) >= 0.5) == i % 2 for i in range(800, 1000)) >= 180
+
+
 def test_top_k_matches_all_pairs(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(5, 8))

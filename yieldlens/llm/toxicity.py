@@ -5,9 +5,9 @@ read by a linear softmax over the two classes.  Embeddings and softmax are
 trained together.  A misspelt or inflected insult that training never saw
 still shares most n-grams, and so most of its vector, with known ones.
 
-There are far more n-grams than labelled texts.  A first pass over the texts
-therefore only picks the n-grams whose embeddings say most about the class;
-the model is then trained afresh on those.
+There are far more n-grams than labelled texts, and an insult may be in only a
+few of them.  So every n-gram keeps an embedding, and a penalty pulls those in
+use towards zero: an embedding only grows where texts keep asking for it.
 """
 
 from __future__ import annotations
@@ -51,30 +51,22 @@ def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     return at.astype(np.int32), (counts / (counts.sum() + NEUTRAL)).astype(np.float32)
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, kept: int = 800, min_texts: int = 15) -> ToxicityModel:
-    """Fit on the `kept` most telling n-grams of those in `min_texts` texts or
-    more (fewer if there are few texts)."""
-    texts = np.zeros(1 << BITS, np.int64)
-    for at, _ in bags:
-        texts[at] += 1
-    telling = np.where(texts >= min(min_texts, 1 + len(bags) // 20), np.abs(train_embeddings(bags, labels, epochs=1).odds), 0)
-    keep = np.zeros(1 << BITS, bool)
-    keep[np.argsort(-telling, kind="stable")[:kept]] = True
-    return train_embeddings([(at[keep[at]], share[keep[at]]) for at, share in bags], labels, epochs=8)
-
-
-def train_embeddings(
+def train(
     bags: list[tuple[np.ndarray, np.ndarray]],
     labels: np.ndarray,
-    epochs: int,
+    epochs: int = 8,
     width: int = 8,
     rate: float = 0.5,
     scale: float = 30.0,
+    penalty: float = 0.01,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit embeddings and softmax with AdaGrad steps, one text at a time.
     Averages are scaled by `scale`, as a few insults among hundreds of words
-    move a plain average very little."""
+    move a plain average very little.  Each step also shortens the embeddings
+    it moves, by `penalty` times their step size.  Errors on toxic texts count
+    so much more that both classes weigh the same, however few are toxic."""
+    weights = (1.0, max(1, np.sum(labels == 0)) / max(1, np.sum(labels == 1)))
     draw = np.random.default_rng(seed)
     vectors = draw.normal(0, 0.01, (1 << BITS, width)).astype(np.float32)
     squares = np.full(1 << BITS, 1e-4, np.float32)
@@ -88,10 +80,14 @@ def train_embeddings(
             error = np.exp(scores - scores.max())
             error /= error.sum()
             error[labels[i]] -= 1
+            error *= weights[labels[i]]
             back = (heads @ error).astype(np.float32)
             step = np.outer(middle, error)
             squares[at] += (scale * share) ** 2 * float(back @ back)
-            vectors[at] -= (rate * scale * share / np.sqrt(squares[at]))[:, None] * back
+            pace = rate / np.sqrt(squares[at])
+            moved = vectors[at] - (pace * scale * share)[:, None] * back
+            length = np.maximum(np.sqrt((moved**2).sum(axis=1)), 1e-9)
+            vectors[at] = moved * np.maximum(0, 1 - penalty * pace / length)[:, None]
             head_squares += step**2
             heads -= 0.1 * rate * step / np.sqrt(head_squares)
             bias_squares += error**2
