@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from yieldlens.llm import (
     byte_bpe,
+    collocations,
     language_id,
     line_dedup,
     mixing,
     ppm,
+    secrets,
     simhash,
     top_k,
     toxicity,
@@ -113,3 +115,20 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen by id, is held out from learning."""
     out = ppm.score_texts(table(spark, data_dir, "documents"), id_remainder("doc_id", 10) != 0)
     return out.withColumn("held_out", id_remainder("doc_id", 10) == 0)
+
+
+def scanned_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: how many of each known pattern, a digest
+    of where those are, and all spans as `kind:start:end`."""
+    out = secrets.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return out.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written(known).cast("binary"), 256).alias("base_sha256"), written("secrets").alias("spans")
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"), min_count=100, top=2000)
