@@ -3,7 +3,7 @@
     python -m yieldlens list
     python -m yieldlens run JOB DATA_DIR [--show N] [--output PATH]
     python -m yieldlens daily-run --raw PATH --lookups DIR --curated PATH \
-        --dead-letters PATH --result PATH --table NAME [--raw-format json [--day YYYY-MM-DD]]
+        --dead-letters PATH --result PATH --table NAME [--raw-format json [--day YYYY-MM-DD --summary PATH]]
 
 `run` executes one job of yieldlens.plans.jobs over the tables in DATA_DIR
 and prints its first rows or writes it as Parquet.  `daily-run` runs the
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         daily.add_argument(opt, required=True)
     daily.add_argument("--raw-format", default="parquet", choices=["parquet", "json"])
     daily.add_argument("--day", type=date.fromisoformat, help="curate only this landing day, YYYY-MM-DD")
+    daily.add_argument("--summary", help="folder of the daily summary table, kept up to date with --day")
     args = parser.parse_args(argv)
 
     if args.cmd == "list":
@@ -61,21 +62,17 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
 
-    from yieldlens.plans.daily_run import refresh_and_summarize
+    from yieldlens.plans import daily_run
     from yieldlens.sources import tables
 
-    summary = refresh_and_summarize(
-        spark,
-        args.raw,
-        args.curated,
-        args.dead_letters,
-        args.result,
-        args.table,
-        tables.read_chip_families(spark, args.lookups),
-        tables.read_fab_codes(spark, args.lookups),
-        raw_format=args.raw_format,
-        day=args.day,
-    )
+    lookups = tables.read_chip_families(spark, args.lookups), tables.read_fab_codes(spark, args.lookups)
+    results = args.result, args.table, *lookups
+    if args.day:
+        if args.raw_format != "json" or not args.summary:
+            parser.error("--day needs --raw-format json and --summary")
+        summary = daily_run.run_landing_day(spark, args.raw, args.day, args.curated, args.dead_letters, args.summary, *results)
+    else:
+        summary = daily_run.refresh_and_summarize(spark, args.raw, args.curated, args.dead_letters, *results, raw_format=args.raw_format)
     summary.show(truncate=False)
     return 0
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlens.operators.enrich import curated_rows, with_family
-from yieldlens.operators.validate import with_valid
+from yieldlens.operators.validate import FabDomain, with_valid
 from yieldlens.operators.validate import rejects as reject_rows
 from yieldlens.operators.validate import validate as valid_rows
-from yieldlens.plans import curation, daily_run, estimates, summary
+from yieldlens.plans import curation, daily_run, estimates, investigate, maintenance, summary
 from yieldlens.plans import data_quality as dq
 from yieldlens.plans import reports as R
 from yieldlens.plans.inputs import Inputs as _Inputs
@@ -26,6 +26,7 @@ from yieldlens.schema import RAW_SCHEMA
 from yieldlens.session import new_run_dir, use_utc
 from yieldlens.sources import landing, sinks, tables
 from yieldlens.sources.tables import read_curated
+from yieldlens.sources.versions import StoredTable
 
 # Default plants and test dates of the pruned yield report.
 PRUNED_FABS = ["ORCHID_N5"]
@@ -390,17 +391,14 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str, new_after: date =
     summary dates they touched."""
     i = Inputs(spark, data_dir)
     run = _run_dir(spark, "refresh-summary")
-    cur_path, dlq = f"{run}/curated", f"{run}/dead_letters"
+    curated, daily = sinks.curated_table(spark, f"{run}/curated"), summary.summary_table(spark, f"{run}/summary")
     days = curation.landing_days(i.raw)
-    old = [d for d in days if d <= new_after]
-    new = [d for d in days if d > new_after]
-    for d in old:
-        curation.curate_day(spark, curation.of_landing_day(i.raw, d), i.families, i.fabs, cur_path, dlq)
-    name = _table_name("daily_yield_summary")
-    summary.create_daily_summary(spark, read_curated(spark, cur_path), name, f"{run}/summary")
-    for d in new:
-        curation.curate_day(spark, curation.of_landing_day(i.raw, d), i.families, i.fabs, cur_path, dlq)
-    return summary.refresh_daily_summary(spark, read_curated(spark, cur_path), name, f"{run}/summary", new)
+    for later in (False, True):
+        for d in days:
+            if (d > new_after) == later:
+                curation.curate_day(spark, curation.of_landing_day(i.raw, d), i.families, i.fabs, curated.path, f"{run}/dead_letters")
+        rows = summary.refresh_summary(curated, daily)
+    return rows
 
 
 def pruned_fab_day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +414,66 @@ def _table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
 
 
+# --- upkeep of stored tables ---------------------------------------------------
+
+def _stored_tables(i: _Inputs, label: str, with_summary: bool = False) -> tuple[str, StoredTable, StoredTable]:
+    """A fresh curated table and, if asked for, the daily summary over it."""
+    run = _run_dir(i.spark, label)
+    curation.curate(i.spark, i.raw, i.families, i.fabs, f"{run}/curated", f"{run}/dead_letters")
+    curated, daily = sinks.curated_table(i.spark, f"{run}/curated"), summary.summary_table(i.spark, f"{run}/summary")
+    if with_summary:
+        summary.refresh_summary(curated, daily)
+    return run, curated, daily
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the five standing reports of a stored curated table, found by name."""
+    run, curated, _ = _stored_tables(Inputs(spark, data_dir), "publish")
+    name = _table_name("chip_tests")
+    curated.register(name)
+    return daily_run.publish_reports(spark, name, f"{run}/reports")
+
+
+def replay_dead_letters(spark: SparkSession, data_dir: str, new_fabs: tuple[str, ...] = ("HALCYON_N2",)) -> DataFrame:
+    """Take dead letters of newly registered plants into the curated table."""
+    i = Inputs(spark, data_dir)
+    run, curated, _ = _stored_tables(i, "replay")
+    fabs = FabDomain(i.fab_codes.union(spark.createDataFrame([(f,) for f in new_fabs], "fab string")))
+    return maintenance.replay_dead_letters(sinks.dead_letter_table(spark, f"{run}/dead_letters"), curated, i.families, fabs)
+
+
+def compact_curated_table(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Merge the small files that daily runs leave; rows and files per partition."""
+    i = Inputs(spark, data_dir)
+    run = _run_dir(spark, "compact")
+    curation.curate_by_day(spark, i.raw, i.families, i.fabs, f"{run}/curated", f"{run}/dead_letters")
+    table = sinks.curated_table(spark, f"{run}/curated")
+    maintenance.compact(table, rows_per_file)
+    return maintenance.files_per_partition(table)
+
+
+def backfill_chip_family(spark: SparkSession, data_dir: str, products: tuple = (("Z990", "Zinnia", "2026"),)) -> DataFrame:
+    """Fill in the family of newly listed products in the stored tables."""
+    _, curated, daily = _stored_tables(Inputs(spark, data_dir), "backfill", with_summary=True)
+    maintenance.backfill_families(curated, spark.createDataFrame(list(products), "chip_type string, family string, launch_year string"))
+    summary.refresh_summary(curated, daily)
+    return curated.read()
+
+
+def withdraw_tests(
+    spark: SparkSession,
+    data_dir: str,
+    fab: str = "BASALT_7nm",
+    test_type: str = "junction_temp",
+    first: date = date(2026, 5, 12),
+    last: date = date(2026, 5, 14),
+) -> DataFrame:
+    """Withdraw a miscalibrated tester's tests and correct the daily summary."""
+    run, curated, daily = _stored_tables(Inputs(spark, data_dir), "withdraw", with_summary=True)
+    maintenance.withdraw_tests(curated, sinks.curated_table(spark, f"{run}/withdrawn"), fab, test_type, first, last)
+    return summary.refresh_summary(curated, daily)
+
+
 # --- estimates -----------------------------------------------------------------
 
 def approx_distinct_chips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,3 +520,23 @@ def failure_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed tests whose reading lies far outside their product's usual range."""
     return R.screen_outlier_readings(_curated(spark, data_dir))
+
+
+def chip_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship, hold or scrap: each chip's verdict from its last standard tests."""
+    return investigate.chip_disposition(_curated(spark, data_dir))
+
+
+def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions under which far more tests fail than usual at a plant."""
+    return investigate.failure_hotspots(_curated(spark, data_dir))
+
+
+def yield_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's yield gap, split into its mix of work and its own failures."""
+    return investigate.yield_gap_breakdown(_curated(spark, data_dir))
+
+
+def reading_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose readings are distributed unlike those of the other days."""
+    return investigate.reading_distribution_shift(_curated(spark, data_dir))

@@ -5,7 +5,7 @@
                ORDER BY (event_ts IS NULL), event_ts, event_id, measurement, passed NULLS FIRST, operator_id NULLS FIRST)
                AS k_first,
            row_number() OVER (PARTITION BY fab, test_type, chip_id
-               ORDER BY (event_ts IS NULL) DESC, event_ts DESC, event_id DESC, measurement DESC,
+               ORDER BY (event_ts IS NULL), event_ts DESC, event_id DESC, measurement DESC,
                         passed DESC NULLS LAST, operator_id DESC NULLS LAST) AS k_last
     FROM curated
 ),

@@ -34,6 +34,9 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField(n, T.IntegerType(), True) for n in LANDING_FIELDS]
 )
 
+# Rejected raw events carry their landing day as text besides.
+DEAD_LETTER_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("landed", T.StringType(), True)])
+
 # Curated column order: the join key first, the lookup attributes and event
 # time after the raw columns, and the two partition columns last, which is
 # how Spark returns a table partitioned by fab and event_date.

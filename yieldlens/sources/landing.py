@@ -9,11 +9,14 @@ in a corrupt-record column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yieldlens.schema import EVENT_FIELDS, EVENT_SCHEMA, LANDING_FIELDS
+from yieldlens.sources.storage import partition_folders
 
 _CORRUPT = "_corrupt_line"
 _WRAPPED_SCHEMA = T.StructType(
@@ -104,13 +107,24 @@ def files_of_lines(lines: DataFrame) -> DataFrame:
     return per_file.select("path", *landing_columns("path"), "lines")
 
 
-def read_landing_folder(spark, root: str, day=None) -> DataFrame:
+def day_folder(root: str, day: date) -> str:
+    """The folder of one landing day; month and day are zero-padded."""
+    return f"{root.rstrip('/')}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
+
+
+def landed_days(spark: SparkSession, root: str) -> list[date]:
+    """The landing days that have a folder, oldest first."""
+    parts = partition_folders(spark, root, 3)
+    return sorted(date(*(int(name.split("=")[1]) for name in part.split("/"))) for part in parts)
+
+
+def read_landing_folder(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """Raw events from a JSON landing folder (year=/month=/day= layout),
     line by line under the same rules as `scan_lines`, so a folder and its
-    lines table give the same rows.  With `day` (a date) only that day's
-    folder, month and day zero-padded, is listed and read."""
+    lines table give the same rows.  With `day` only that day's folder is
+    listed and read."""
     if day is not None:
-        root = f"{root.rstrip('/')}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
+        root = day_folder(root, day)
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
     lines = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     return scan_lines(lines)

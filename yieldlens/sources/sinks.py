@@ -7,45 +7,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from yieldlens.schema import CURATED_PARTITIONS, EVENT_FIELDS, RAW_SCHEMA
-from yieldlens.sources import storage, versions
+from yieldlens.schema import (
+    CURATED_PARTITIONS,
+    CURATED_SCHEMA,
+    DEAD_LETTER_SCHEMA,
+    EVENT_FIELDS,
+    RAW_COLUMNS,
+    RAW_SCHEMA,
+)
+from yieldlens.sources import storage
+from yieldlens.sources.versions import StoredTable, Version
 
 
-def write_curated(df: DataFrame, path: str, append: bool = False) -> None:
-    """Store curated rows as Snappy Parquet partitioned by fab and event_date.
+def curated_table(spark: SparkSession, path: str) -> StoredTable:
+    """The curated chip tests: Snappy Parquet by fab and event_date."""
+    return StoredTable(spark, path, CURATED_SCHEMA, CURATED_PARTITIONS)
 
-    The rows become a new version of the table, which readers get once it is
-    complete; with `append` they are added to the current version, whose files
-    stay as they are.
 
-    The rows are rebalanced on the partition columns first, so every
-    partition gets files of the advisory size instead of one small file per
-    task, and a hot plant-day is split over several writers by adaptive
-    execution.
+def write_curated(df: DataFrame, path: str, append: bool = False, notes: dict | None = None) -> Version:
+    """Store curated rows in place of the table's earlier ones, or besides them
+    with `append`.
+
+    The rows are rebalanced on the partition columns first, so every partition
+    gets files of the advisory size instead of one small file per task, and a
+    hot plant-day is split over several writers by adaptive execution.
     """
-    spark = df.sparkSession
-    append = append and versions.is_published(spark, path)
-    target = versions.current_version(spark, path) if append else versions.new_version(path)
-    (
-        df.hint("rebalance", *CURATED_PARTITIONS)
-        .write.mode("append" if append else "errorifexists")
-        .option("compression", "snappy")
-        .partitionBy(*CURATED_PARTITIONS)
-        .parquet(target)
-    )
-    if not append:
-        versions.publish(spark, path, target)
+    table = curated_table(df.sparkSession, path)
+    return (table.append if append else table.replace)(df, notes)
+
+
+def dead_letter_table(spark: SparkSession, path: str) -> StoredTable:
+    """Rejected raw events as JSON lines, in a folder per landing day."""
+    return StoredTable(spark, path, DEAD_LETTER_SCHEMA, ["landed"], "json")
 
 
-def append_json(df: DataFrame, path: str) -> None:
-    """Append rows as JSON lines; NULL fields are left out of each object."""
-    df.write.mode("append").option("ignoreNullFields", "true").json(path)
+def with_landed(raw: DataFrame) -> DataFrame:
+    """Add the landing day as text, which names a dead letter's folder."""
+    return raw.withColumn("landed", F.format_string("%04d-%02d-%02d", "year", "month", "day"))
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     """Dead letters with the twelve raw columns; absent fields read as NULL."""
-    return spark.read.schema(RAW_SCHEMA).json(path)
+    return dead_letter_table(spark, path).read().select(*RAW_COLUMNS)
 
 
 def write_raw_json(df: DataFrame, root: str) -> None:
@@ -86,28 +91,10 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", "true").csv(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: str, partitions: Sequence[str]) -> DataFrame:
-    """Make a partitioned Parquet folder queryable by name, with every
-    partition on disk visible, including ones written since the last call.
-
-    A name that points to another folder is pointed to this one.  Only names
-    of external tables are taken over, as dropping those leaves their files.
-    """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{name} names a table that keeps its own files")
-        spark.sql(f"DROP TABLE {name}")
-    cols = ", ".join(partitions)
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({cols}) LOCATION '{path}'")
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
 def create_table_as(
     spark: SparkSession,
     name: str,

@@ -36,7 +36,14 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (a staging folder)."""
-    fs, p = _fs_and_path(spark, path)
-    fs.delete(p, True)
+def partition_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The `key=value` folders `depth` levels below `path`, relative to it."""
+    found = [""]
+    for _ in range(depth):
+        deeper = []
+        for part in found:
+            fs, folder = _fs_and_path(spark, path + part)
+            names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+            deeper += [f"{part}/{name}" for name in names if "=" in name]
+        found = deeper
+    return [part[1:] for part in found]

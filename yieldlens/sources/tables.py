@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.schema import CURATED_SCHEMA, LANDING_LINE_SCHEMA, RAW_SCHEMA
-from yieldlens.sources.versions import current_version
+from yieldlens.schema import CURATED_PARTITIONS, CURATED_SCHEMA, LANDING_LINE_SCHEMA, RAW_SCHEMA
+from yieldlens.sources.versions import StoredTable
 
 # Largest lookup list that is inlined into a query as literal values.  The
 # plant list and the product list are a handful of rows; a longer list is
@@ -108,7 +108,7 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_VALUES) -
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The last complete version of the curated table at `path`, partitioned
     by fab and event_date."""
-    return spark.read.schema(CURATED_SCHEMA).parquet(current_version(spark, path)).select(*CURATED_SCHEMA.fieldNames())
+    return StoredTable(spark, path, CURATED_SCHEMA, CURATED_PARTITIONS).read()
 
 
 def proven_row_count(df: DataFrame) -> int | None:
