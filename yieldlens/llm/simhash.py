@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.components import connected_components
-from yieldlens.llm.tables import stored
+from yieldlens.llm.tables import free_name, stored
 from yieldlens.llm.text import byte_texts, word_blocks
 
 HASH_SEED = 42
@@ -189,9 +189,13 @@ def near_duplicate_groups(
     return out.select(id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs` whose id is the smallest of its group, all columns
-    kept.  Rows without an id stay."""
-    groups = near_duplicate_groups(docs, id_col, **options)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id"))
-    return docs.join(gone, docs[id_col] == gone["gone_id"], "left_anti")
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each group, all columns kept: the one with the smallest
+    id, of several with that id the one with the smallest text hash.  Rows that
+    share an id but not a text are different documents; rows equal in both stay
+    or go together."""
+    key, text = free_name(docs, "document"), F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    keyed = docs.withColumn(key, F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest")))
+    groups = near_duplicate_groups(keyed, key, text_col, **options)
+    gone = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("gone")).distinct()
+    return keyed.join(gone, F.col(key).eqNullSafe(F.col("gone")), "left_anti").drop(key)
