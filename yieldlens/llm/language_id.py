@@ -9,12 +9,12 @@ did not see, then turns its scores into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from yieldlens.llm.text import ngram_buckets
 BITS = 15
 ORDERS = range(1, 4)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -122,14 +122,15 @@ def best_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(found[int(np.argmin(loss))])
 
 
-def fit(docs: DataFrame, sample_rows: int = 4_000, max_chars: int = 20_000) -> LanguageModel:
+def fit(docs: DataFrame, sample_rows: int = 4_000, max_chars: int = 20_000_000) -> LanguageModel:
     """Learn from `docs` (`id`, `text`, `label`): n-gram statistics from all
-    labelled rows, weights from a sample of at most `sample_rows`."""
+    labelled rows, weights from a sample of at most `sample_rows` texts with
+    `max_chars` characters in all."""
     labelled = docs.where("text is not null and label is not null")
     held, rows = document_frequencies(labelled.select("text"))
     idf = np.log((1 + rows) / (1 + held)) + 0.1
-    sample, counts = labelled_sample(labelled.select("id", "text"), labelled.select("id", "label"), sample_rows, max_chars)
-    languages = sorted(counts)
+    sample = labelled_sample(labelled.select("id", "text"), labelled.select("id", "label"), sample_rows, max_chars)
+    languages = sorted({label for _, label in sample})
     made = [(*features(text, idf), languages.index(label)) for text, label in sample if _LETTER.search(text)]
     weights = train_ftrl([r for i, r in enumerate(made) if i % 5], len(languages)) if languages else np.zeros((1 << BITS, 0))
     fresh = made[::5]

@@ -99,14 +99,17 @@ def train(
     return ToxicityModel(odds, float(bias[1] - bias[0]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000, max_chars: int = 20_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000, max_chars: int = 30_000_000) -> ToxicityModel:
     """Learn from at most `sample_rows` texts of `docs` (`id`, `text`) that
-    `labels` (`id`, `label`: 1 is toxic) marks; half of them toxic, as far as
-    there are so many.  Without both classes, every text scores as the known
-    class does, or 0 without any."""
-    sample, counts = labelled_sample(docs, labels, sample_rows, max_chars)
-    if len(counts) < 2:
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), 5.0 if 1 in counts else -5.0)
+    `labels` (`id`, `label`: 1 is toxic) marks, with `max_chars` characters in
+    all; half of them toxic, as far as there are so many.  Repeated rows count
+    each time.  Unless the sample has both classes, nothing tells texts apart:
+    then every text scores near 0, also without any label, or near 1 if all
+    known texts are toxic."""
+    sample = labelled_sample(docs, labels, sample_rows, max_chars)
+    known = {int(label == 1) for _, label in sample}
+    if len(known) < 2:
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 5.0 if 1 in known else -5.0)
     return train([bag(text) for text, _ in sample], np.array([int(label == 1) for _, label in sample]))
 
 
