@@ -66,7 +66,8 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 10, damping: float
 
     `seeds` has `host`, `good` and `bad` (page counts).  A walk restarts at
     its seeds, in proportion to their pages, with probability 1 - damping.
-    Mass that reaches a host without links restarts too.
+    Mass that reaches a host without links restarts too, so each walk's mass
+    stays 1; after n rounds it is within damping**n of where it settles.
     """
     links = links.groupBy("src", "dst").agg(F.sum("links").alias("links"))
     out = links.groupBy("src").agg(F.sum("links").alias("all")).join(links, "src")
@@ -86,7 +87,10 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 10, damping: float
     for _ in range(rounds):
         moved = now.join(steps, (now["kind"] == steps["kind"]) & (now["host"] == steps["src"]))
         moved = moved.select(now["kind"], F.col("dst").alias("host"), (F.col("mass") * F.col("share") * damping).alias("mass"))
-        back = start.select("kind", "host", (F.col("mass") * (1 - damping)).alias("mass"))
+        moved = stored(moved.groupBy("kind", "host").agg(F.sum("mass").alias("mass")), "host-moves")
+        held = {r.kind: r.mass for r in moved.groupBy("kind").agg(F.sum("mass").alias("mass")).collect()}
+        restart = F.when(F.col("kind") == "trust", 1 - held.get("trust", 0.0)).otherwise(1 - held.get("distrust", 0.0))
+        back = start.select("kind", "host", (F.col("mass") * restart).alias("mass"))
         now = stored(moved.union(back).groupBy("kind", "host").agg(F.sum("mass").alias("mass")), "host-mass")
     part = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)).alias(kind)
     return now.groupBy("host").agg(part("trust"), part("distrust"))
@@ -118,7 +122,7 @@ def judge_urls(
     host, path = host_of(pages[url_col]), path_of(pages[url_col])
     out = pages.join(scores, host == scores["scored_host"], "left")
     found = matching_rule(host, path, allow, block)
-    suspect = F.coalesce(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")), F.lit(False))
+    suspect = F.coalesce(scores["distrust"] > threshold * (scores["trust"] + scores["distrust"]), F.lit(False))
     names = ["host", "path", "rule", "verdict", "trust", "distrust"]
     return out.select(
         *other_columns(pages, names),
