@@ -194,7 +194,7 @@ def test_ppm_prices_every_byte_in_its_context(spark, monkeypatch, frequent):
     assert len(out) == len(trained + asked) + 1
     score = {r.doc_id: r.score for r in out}
     for i, text in enumerate(trained + asked):
-        assert score[i] == pytest.approx(ppm_log10([*trained, trained[0]], text or ""))
+        assert score[i] == pytest.approx(ppm_log10([t.lower() for t in [*trained, trained[0]]], (text or "").lower()))
     assert score[4] > score[5] + 3  # the same words, shuffled
     words = Counter(w for t in [*trained, trained[0]] for w in [*t.lower().split(), "\n"])
     for r in out:

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -280,11 +281,12 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     Learns from the rows where `train` holds.  Tokens are the words (A-Z
     lower-cased) and one end.  Returns `id_col`, `n_tokens`, `n_known` (tokens
     seen in training), `train_tokens` (their number), `base_score` (smoothed
-    word frequencies) and `score` (the PPM model, over all bytes as they are).
+    word frequencies) and `score` (the PPM model, over all bytes of the text,
+    A-Z lower-cased as well).
     A missing text is an empty one, which is just its end.  Without training
     rows, every byte is equally likely.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    text = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     words = stored(word_counts(rows), "word-counts")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
