@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -50,9 +50,8 @@ class PieceIds(dict):
     """Token ids of split pieces as packed 32-bit integers, merged on first
     use.  Holds a bounded number of pieces and starts over when it is full."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000):
-        self.merges = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.limit = limit
+    def __init__(self, merges: tiktoken.Encoding, limit: int = 50_000):
+        self.merges, self.limit = merges, limit
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", self.merges.encode_ordinary(self.text_of(piece))).tobytes()
@@ -92,6 +91,10 @@ class WordIds(PieceIds):
             return b"".join(map(pieces.__getitem__, sure_pieces(text, True)))
 
 
+def _merges(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 _split = regex.compile(PATTERN).findall
 
 
@@ -140,20 +143,30 @@ def _packed(numbers: Iterable[int]) -> bytes:
     return array("i", numbers).tobytes()
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP, decoded_col: str | None = None
+) -> DataFrame:
     """`id_col` and `token_ids` of every row; a missing or empty text has no
-    tokens.  No special tokens are made: their names are ordinary text."""
+    tokens.  No special tokens are made: their names are ordinary text.
+
+    With `decoded_col`, the ids are decoded again by the same workers, as
+    `decode` would.  Texts of up to `chunk` characters are one chunk and need no
+    stitching."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
+    names = ["id", "token_ids"] + (["decoded"] if decoded_col else [])
+    schema = f"id {kind}, token_ids array<int>" + (", decoded binary" if decoded_col else "")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pieces = WordIds(ranks), PieceIds(ranks)
+        merges = _merges(ranks)
+        words, pieces, bytes_of = WordIds(merges), PieceIds(merges), _decoder(ranks)
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 some = batch.slice(start, ROWS_AT_ONCE)
-                found = [words.encode(t, pieces) for t in some.column(1).to_pylist()]
-                yield pa.record_batch([some.column(0), _int_lists(found)], names=["id", "token_ids"])
+                found = _int_lists([words.encode(t, pieces) for t in some.column(1).to_pylist()])
+                extra = [bytes_of(found)] if decoded_col else []
+                yield pa.record_batch([some.column(0), found, *extra], names=names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +180,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = PieceIds(ranks)
+        ids = PieceIds(_merges(ranks))
         for batch in batches:
             pieces = [sure_pieces(t, last) for t, last in zip(batch["text"].to_pylist(), batch["last"].to_pylist())]
             found = [[ids[p] for p in own] for own in pieces]
@@ -183,31 +196,43 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         first = chunks["id"].iloc[0]
         chunks = chunks.drop_duplicates("start").sort_values("start")
         columns = ["start", "text", "lengths", "counts", "tokens"]
-        tokens = stitch([tuple(c) for c in chunks[columns].itertuples(index=False)], PieceIds(ranks))
-        return pd.DataFrame({"id": [first] * copies, "token_ids": [np.frombuffer(tokens, np.int32)] * copies})
+        tokens = stitch([tuple(c) for c in chunks[columns].itertuples(index=False)], PieceIds(_merges(ranks)))
+        row = {"id": first, "token_ids": np.frombuffer(tokens, np.int32)}
+        if decoded_col:
+            row["decoded"] = _decoder(ranks)(_int_lists([tokens]))[0].as_py()
+        return pd.DataFrame([row] * copies)
 
-    short = rows.where(F.char_length("text") <= chunk).mapInArrow(whole, f"id {kind}, token_ids array<int>")
+    short = rows.where(F.char_length("text") <= chunk).mapInArrow(whole, schema)
     parts = rows.where(F.char_length("text") > chunk).withColumn("digest", F.xxhash64("text"))
     parts = parts.mapInArrow(cut, f"id {kind}, digest bigint, start bigint, last boolean, text string")
     parts = parts.repartition("id", "start").mapInArrow(
         split, f"id {kind}, digest bigint, start bigint, text string, lengths array<int>, counts array<int>, tokens binary"
     )
-    long = parts.groupBy("id", "digest").applyInPandas(join, f"id {kind}, token_ids array<int>")
-    return short.union(long).withColumnRenamed("id", id_col)
+    long = parts.groupBy("id", "digest").applyInPandas(join, schema)
+    out = short.union(long).withColumnRenamed("id", id_col)
+    return out.withColumnRenamed("decoded", decoded_col) if decoded_col else out
 
 
-def decode(tokens: DataFrame, ranks: dict[bytes, int], tokens_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
-    """`tokens` with `out_col`, the bytes its token ids stand for.  They may
-    end inside a character if the ids do.  Missing ids give no bytes."""
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.ListArray], pa.BinaryArray]:
     table = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         table[rank] = token
 
-    @F.arrow_udf("binary")
-    def joined(lists: pa.Array) -> pa.Array:
+    def joined(lists: pa.ListArray) -> pa.BinaryArray:
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(counts)
         return pa.array((b"".join(map(table.__getitem__, ids[end - n : end].tolist())) for end, n in zip(ends, counts)), pa.binary())
 
+    return joined
+
+
+def decode(tokens: DataFrame, ranks: dict[bytes, int], tokens_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
+    """`tokens` with `out_col`, the bytes its token ids stand for.  They may
+    end inside a character if the ids do.  Missing ids give no bytes."""
+
+    @F.arrow_udf("binary")
+    def joined(lists: pa.Array) -> pa.Array:
+        return _decoder(ranks)(lists)
+
     return tokens.withColumn(out_col, joined(F.col(tokens_col)))

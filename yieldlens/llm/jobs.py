@@ -91,7 +91,7 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """`token_ids` of each document, their number and digest, and the digest
     of the text decoded from them."""
     ranks = byte_bpe.read_ranks(tokenizer_dir)
-    out = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    out = byte_bpe.encode(docs, ranks, decoded_col="decoded")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return out.select(
         "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
