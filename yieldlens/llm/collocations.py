@@ -16,8 +16,8 @@ by the phrases' own words and are exact.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,19 +58,24 @@ class ShardCounter:
     def __init__(self, frequent: np.ndarray, before: np.ndarray | None):
         self.frequent, self.before = frequent, before
 
-    def count(self, lang: str, words: list[bytes], old: int = 0) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    def count(self, lang: str, words: list[bytes], old: int = 0) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
         """Per length, the active phrases that end after the first `old` words,
-        repeats included, with their keys.  A phrase's key is a hash that grows
-        out of those of its first part and its last word."""
+        with their keys and counts.  A phrase's key is a hash that grows out of
+        those of its first part and its last word; its code among these words
+        is exact."""
         seed = xxhash.xxh64_intdigest(lang, 42)
-        index = {word: i for i, word in enumerate(dict.fromkeys([BREAK, *words]))}
-        ids = np.fromiter(map(index.__getitem__, words), np.int32, len(words))
-        word_keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in index), np.uint64, len(index))[ids]
+        index = dict.fromkeys([BREAK, *words])
+        index = dict(zip(index, range(len(index))))
+        ids = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
+        own_keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in index), np.uint64, len(index))
+        word_keys, bits = own_keys[ids], len(index).bit_length()
         at = np.flatnonzero(ids)  # where the phrases of the present length start
-        keys = word_keys[at]
+        keys, codes, width = word_keys[at], ids[at], bits
         if self.before is None:
-            new = at[at >= old]
-            yield [words[i] for i in new.tolist()], word_keys[new]
+            counts = np.bincount(ids[old:], minlength=len(index))
+            some = np.flatnonzero(counts[1:]) + 1
+            listed = [*index]
+            yield [listed[i] for i in some.tolist()], own_keys[some], counts[some]
         active = np.ones(len(at), bool)  # was so when this shard was last read
         for length in range(2, LONGEST + 1):
             # Neighbouring starts hold the two parts of a longer phrase.
@@ -84,7 +89,11 @@ class ShardCounter:
             at = at[pair]
             keys = (keys[pair] * _MULTIPLIER) ^ (word_keys[at + length - 1] >> np.uint64(1))
             keys ^= keys >> np.uint64(32)
-            yield [b" ".join(words[i : i + length]) for i in at[new].tolist()], keys[new]
+            if width + bits > 63:
+                codes, width = np.unique(codes, return_inverse=True)[1], bits
+            codes, width = codes[pair] << bits | ids[at + length - 1], width + bits
+            _, first, counts = np.unique(codes[new], return_index=True, return_counts=True)
+            yield [b" ".join(words[i : i + length]) for i in at[new][first].tolist()], keys[new][first], counts
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -115,16 +124,13 @@ class ShardCounter:
 
     def _batch(self, lang: str, words: list[bytes], old: int = 0) -> pa.RecordBatch:
         """Phrases, keys and counts; the empty phrase counts all words."""
-        phrases, keys, counts = [], [], []
-        for found, own in self.count(lang, words, old):
-            if self.before is None and not phrases:
-                phrases, keys, counts = [b""], [0], [len(found)]
-            keyed, counted = dict(zip(found, own.view(np.int64).tolist())), Counter(found)
-            phrases += counted
-            keys += map(keyed.__getitem__, counted)
-            counts += counted.values()
-        columns = [pa.repeat(lang, len(phrases)).cast(pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
-        return pa.record_batch([*columns, pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], names=["lang", "phrase", "key", "n"])
+        phrases, keys, counts = map(list, zip(*self.count(lang, words, old)))
+        if self.before is None:
+            phrases, keys, counts = [[b""], *phrases], [np.zeros(1, np.uint64), *keys], [[counts[0].sum()], *counts]
+        phrases = pa.array(chain.from_iterable(phrases), pa.binary()).cast(pa.string())
+        keys, counts = np.concatenate(keys).view(np.int64), np.concatenate(counts).astype(np.int64)
+        langs = pa.repeat(lang, len(phrases)).cast(pa.string())
+        return pa.record_batch([langs, phrases, pa.array(keys), pa.array(counts)], names=["lang", "phrase", "key", "n"])
 
 
 def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -159,7 +165,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, shards: int = 2, filter_bi
         found = found.groupBy("lang", "phrase").agg(F.min("key").alias("key"), F.sum("n").alias("n"), F.min("since").alias("since"))
         # A phrase that has been through a full cycle keeps its count.
         totals = stored(found.where((F.col("n") >= min_count) | (F.col("since") > step - shards + 1)), "phrases")
-        known.append(_bitmap(totals.where(F.col("n") >= min_count), filter_bits))
+        # The longest phrases lead to no others.
+        parts = totals.where((F.col("n") >= min_count) & (F.size(F.split("phrase", " ")) < LONGEST))
+        known.append(_bitmap(parts, filter_bits))
         if len(known) > shards:
             if np.array_equal(known[-1], known[-1 - shards]):
                 break
