@@ -11,7 +11,7 @@ from yieldlens.plans import duckdb_sql, jobs
 NAMES = duckdb_sql.names()
 FOLDERS = ["sf0.01", "odd"]
 # Jobs that run one curation per landing day are checked on one folder.
-ONE_FOLDER = {"curate_incremental_by_day", "refresh_daily_summary"}
+ONE_FOLDER = {"compact_curated_table", "curate_incremental_by_day", "refresh_daily_summary"}
 
 
 @pytest.fixture(scope="module")
