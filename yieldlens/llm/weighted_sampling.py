@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from yieldlens.llm.text import word_blocks
 
 SAMPLES = 128
-# Variates are dealt from a table of this many (a power of two) draws.
-_DRAWS = 20
+# Variates are dealt from tables of 2**_DRAWS draws, which fit a core's cache.
+_DRAWS = 16
 _WORDS_AT_ONCE = 1 << 12
 
 
@@ -124,7 +124,7 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     other = F.struct(ended_part("key").alias("part"), F.lit(True).alias("extra"))
     rows = rows.withColumn("place", F.explode(F.array(own, other))).where("place.part is not null")
     rows = rows.select("place.part", "place.extra", "key", "id", "text")
-    return rows.repartition(ranges, "part").sortWithinPartitions("part", "extra", "key", F.xxhash64("text")).drop("key")
+    return rows.repartitionById(ranges, "part").sortWithinPartitions("part", "extra", "key", F.xxhash64("text")).drop("key")
 
 
 def edited(text: str, following: str) -> str:
