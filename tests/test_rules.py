@@ -155,12 +155,12 @@ def test_exact_mean_brute_force(spark):
     rnd = random.Random(11)
     groups = []
     for g in range(120):
-        digits = rnd.choice([3, 3, 3, 9])
+        digits = rnd.choice([3, 3, 9, 14])
         vals = [round(rnd.uniform(0, rnd.choice([1, 100, 3000, 10**6])), digits) for _ in range(rnd.randint(1, 40))]
         if g % 17 == 0:
             vals.append(-0.0)
         groups.append(vals)
-    groups += [[1.0005], [1.0015, 1.0025], [0.0005] * 3, [2.5e-4, 2.5e-4]]
+    groups += [[1.0005], [1.0015, 1.0025], [0.0005] * 3, [2.5e-4, 2.5e-4], [0.0004999999999], [0.00049999999999, 0.00050000000001], [1e-300]]
     rows = [(g, v) for g, vals in enumerate(groups) for v in vals]
     rows += [(1000, 1.0), (1000, float("nan")), (1001, 2.0), (1001, float("inf")), (1002, float("inf"))]
     df = spark.createDataFrame(rows, "g int, m double")

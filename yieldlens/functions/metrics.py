@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Readings are summed exactly as decimals with this many fraction digits.
 MEASUREMENT_SCALE = 9
+_REST = "decimal(36,25)"
 
 
 def _col(c: str | Column) -> Column:
@@ -80,17 +81,24 @@ def exact_mean_parts(c: str | Column, prefix: str) -> list[Column]:
     """Partial aggregates for `exact_mean`.
 
     The readings are summed as exact decimals of MEASUREMENT_SCALE digits,
-    kept as an integer count of 10^-9 units; NaN and infinities are counted
-    apart.  The sum is independent of order and of partitioning.  Readings
-    too large for such a decimal are counted; a group with one gets the mean
-    in double precision.
+    kept as an integer count of 10^-9 units.  What rounding to such units
+    takes from a finer reading, or adds to it, is summed apart down to 25
+    digits.  Both sums are independent of order and of partitioning.  NaN and
+    infinities are counted apart.  Readings too large for such a decimal are
+    counted; a group with one gets the mean in double precision.
     """
     c = _col(c)
     unit = Decimal(10) ** MEASUREMENT_SCALE
     finite = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-    units = (finite.try_cast("decimal(27,9)") * F.lit(unit).cast("decimal(10,0)")).cast("decimal(38,0)")
+    rounded = finite.try_cast("decimal(27,9)")
+    units = (rounded * F.lit(unit).cast("decimal(10,0)")).cast("decimal(38,0)")
+    # A double of 10^8 or more has no digits that nine decimals can't hold.
+    below = finite.try_cast("decimal(38,25)") % F.lit(1 / unit).cast("decimal(9,9)")
+    half = F.lit(1 / unit / 2).cast("decimal(10,10)")
+    rest = below - F.when(below >= half, half * 2).when(below <= -half, half * -2).otherwise(half * 0)
     return [
         F.sum(units).alias(f"{prefix}_units"),
+        F.sum(F.when(rounded.cast("double") != finite, rest)).cast(_REST).alias(f"{prefix}_rest"),
         F.count(finite).alias(f"{prefix}_n"),
         F.count_if(finite.isNotNull() & units.isNull()).alias(f"{prefix}_large"),
         F.avg(finite).alias(f"{prefix}_avg"),
@@ -100,13 +108,26 @@ def exact_mean_parts(c: str | Column, prefix: str) -> list[Column]:
     ]
 
 
+def merged_mean_parts(prefix: str, into: str, over: WindowSpec) -> dict[str, Column]:
+    """The parts of `exact_mean_parts` over all rows of a window, from the
+    parts that each row has."""
+    total = lambda part: F.sum(f"{prefix}_{part}").over(over)
+    parts = {f"{into}_{p}": total(p) for p in ("units", "n", "large", "nan", "pinf", "ninf")}
+    weighted = F.sum(F.col(f"{prefix}_avg") * F.col(f"{prefix}_n")).over(over)
+    return parts | {f"{into}_rest": total("rest").cast(_REST), f"{into}_avg": F.try_divide(weighted, total("n"))}
+
+
 def exact_mean_from_parts(prefix: str, digits: int = 3) -> Column:
     """Mean of the readings rounded half up to `digits` decimals.
 
     NaN when any reading is NaN or both infinities occur, else +/-Infinity
     when one occurs, else NULL when there is no reading.
     """
-    units = F.col(f"{prefix}_units")
+    units, rest = F.col(f"{prefix}_units"), F.coalesce(F.col(f"{prefix}_rest") * 10**MEASUREMENT_SCALE, F.lit(0))
+    # Half a step is a whole number of units for any n, so only whole units of
+    # the rest can move the result.
+    down = units + F.floor(rest)
+    units = F.when(down < 0, units + F.ceil(rest)).otherwise(down)
     n = F.col(f"{prefix}_n").cast("decimal(20,0)")
     step = F.lit(Decimal(10) ** (MEASUREMENT_SCALE - digits)).cast("decimal(10,0)")
     num = F.abs(units) * F.lit(2) + n * step

@@ -2,15 +2,12 @@
 
 The q-quantile of a group of n values is the smallest value r with at
 least q * n values <= r, i.e. the value at rank ceil(q * n).  Finding it
-with one sort per group would put a whole group into one task.  Instead
-each value is split into an order-preserving tuple of small integer
-digits (a sign-and-exponent digit, then the 52 fraction bits in chunks of
-at most 18 bits), and the rank is located one digit at a time: count the
-values per next digit inside the prefix found so far, run a cumulative
-count over those at most 2^18 digits, pick the digit holding the rank, and
-carry on with the remaining rank.  Every step is a partial aggregation
-and a window over at most 2^18 rows per (group, quantile), whatever the
-size of the group.
+with one sort per group would put a whole group into one task.  Instead a
+first pass sums each group up in a quantile summary of bounded size, which
+gives two values that surely enclose the wanted one.  A second pass counts
+the values below them as one number and only those between them one by one.
+Both passes combine rows before they shuffle; the running count that finds
+the rank sees less than a thousandth of a large group.
 """
 
 from __future__ import annotations
@@ -22,47 +19,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits of the fraction digits, most significant first; they cover all 52
-# fraction bits of a double.
-_FRACTION_CHUNKS = (18, 18, 16)
-_DIGITS = ["_d0", "_d1", "_d2", "_d3"]
+# A summary's ranks are off by at most 1 / ACCURACY of the group; the enclosing
+# values are taken MARGIN of the group away on both sides.
+ACCURACY = 10_000
+MARGIN = 4 / ACCURACY
 # Largest number of (group, quantile) targets joined by broadcast.
 MAX_BROADCAST_TARGETS = 1_000_000
 
 
-def _digit_columns(v: Column) -> dict[str, Column]:
-    """Order-preserving digits of a double: comparing the tuples compares the
-    values.  NaN must be removed beforehand; -0.0 and 0.0 are equal."""
-    a = F.abs(v)
-    e0 = F.floor(F.log2(a))
-    e = F.when(a < F.pow(F.lit(2.0), e0), e0 - 1).when(a >= F.pow(F.lit(2.0), e0 + 1), e0 + 1).otherwise(e0)
-    frac = ((a / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(float(2**52))).cast("long")
-    inf = float("inf")
-    special = (v == 0) | (a == inf)
-    neg = v < 0
-    d0 = (
-        F.when(v == 0, F.lit(0))
-        .when(v == inf, F.lit(4000))
-        .when(v == -inf, F.lit(-4000))
-        .when(neg, -(e.cast("int") + 2000))
-        .otherwise(e.cast("int") + 2000)
-    )
-    out = {"_d0": d0}
-    shift = 52
-    for name, bits in zip(_DIGITS[1:], _FRACTION_CHUNKS):
-        shift -= bits
-        mask = (1 << bits) - 1
-        digit = F.shiftright(frac, shift).bitwiseAND(F.lit(mask)).cast("int")
-        out[name] = F.when(special, F.lit(0)).when(neg, F.lit(mask) - digit).otherwise(digit)
-    return out
+def _enclosing(q: float) -> tuple[Column, Column]:
+    low = F.percentile_approx("_v", q - MARGIN, ACCURACY) if q > MARGIN else F.min("_v")
+    high = F.percentile_approx("_v", q + MARGIN, ACCURACY) if q + MARGIN < 1 else F.max("_v")
+    return low, high
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], broadcast_right: bool) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_r{c}") if c in on else F.col(c) for c in right.columns])
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
-    cond = reduce(lambda x, y: x & y, [left[c].eqNullSafe(renamed[f"_r{c}"]) for c in on])
-    return left.join(renamed, cond, "inner").drop(*[f"_r{c}" for c in on])
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Keep the first pass with a reliable checkpoint when a shared checkpoint
+    folder is configured, so that it runs once."""
+    if df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return df.checkpoint(eager=True)
+    return df
 
 
 def nearest_rank(
@@ -77,45 +53,31 @@ def nearest_rank(
 
     `quantiles` maps output column names to q as decimal text, e.g.
     {"p50": "0.5"}.  NULL values are ignored; NaN must be filtered out by
-    the caller.  The values are first reduced to one row per (group,
-    distinct value), then each quantile is located digit by digit.
+    the caller.
     """
     keys = list(keys)
     values = df.where(F.col(value).isNotNull()).select(*keys, (F.col(value) + F.lit(0.0)).alias("_v"))
-    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    return _by_digits(_checkpointed(counts), keys, quantiles, count_name)
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint when a shared checkpoint
-    folder is configured, so the search steps reread stored counts."""
-    if df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        return df.checkpoint(eager=True)
-    return df
-
-
-def _by_digits(counts: DataFrame, keys: list[str], quantiles: dict[str, str], count_name: str) -> DataFrame:
-    counts = counts.withColumns(_digit_columns(F.col("_v")))
-    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    q_rows = [(name, Decimal(q)) for name, q in quantiles.items()]
-    qs = F.array(*[F.struct(F.lit(n).alias("_q"), F.lit(q).cast("decimal(10,6)").alias("_qv")) for n, q in q_rows])
-    targets = sizes.select(*keys, "_n", F.inline(qs)).withColumn(
-        "_r", F.ceil(F.col("_n").cast("decimal(20,0)") * F.col("_qv")).cast("long")
-    ).drop("_qv")
-    n_targets = targets.count()
-    small = n_targets <= MAX_BROADCAST_TARGETS
-    fixed: list[str] = []
-    for digit in _DIGITS:
-        joined = _null_safe_join(counts, targets.select(*keys, "_q", "_r", *fixed), keys + fixed, small)
-        per_digit = joined.groupBy(*keys, "_q", *fixed, digit).agg(F.sum("_c").alias("_dc"), F.first("_r").alias("_r"))
-        w = Window.partitionBy(*keys, "_q").orderBy(digit).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        per_digit = per_digit.withColumn("_cum", F.sum("_dc").over(w))
-        chosen = per_digit.where((F.col("_cum") - F.col("_dc") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-        chosen = chosen.withColumn("_r", F.col("_r") - (F.col("_cum") - F.col("_dc")))
-        targets = _null_safe_join(
-            chosen.select(*keys, "_q", *fixed, digit, "_r"), targets.select(*keys, "_q", "_n"), keys + ["_q"], small
-        )
-        fixed.append(digit)
-    found = _null_safe_join(counts.select(*keys, "_v", *fixed), targets, keys + fixed, small)
-    found = found.groupBy(*keys, "_n").pivot("_q", list(quantiles)).agg(F.min("_v"))
-    return found.select(*keys, F.col("_n").alias(count_name), *list(quantiles))
+    bounds = {name: _enclosing(float(q)) for name, q in quantiles.items()}
+    sides = [c.alias(f"_{name}_{side}") for name, pair in bounds.items() for side, c in zip(("low", "high"), pair)]
+    groups = _checkpointed(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *sides))
+
+    rank = lambda q: F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(q)).cast("decimal(10,6)")).cast("long")
+    targets = [
+        F.struct(F.lit(name).alias("_q"), rank(q).alias("_r"), F.col(f"_{name}_low").alias("_low"), F.col(f"_{name}_high").alias("_high"))
+        for name, q in quantiles.items()
+    ]
+    targets = groups.select(*(F.col(k).alias(f"_key_{k}") for k in keys), "_n", F.inline(F.array(*targets)))
+    if groups.count() * len(quantiles) <= MAX_BROADCAST_TARGETS:
+        targets = F.broadcast(targets)
+    same = reduce(lambda x, y: x & y, [values[k].eqNullSafe(targets[f"_key_{k}"]) for k in keys])
+    # Values below the enclosed ones share the NULL row, which sorts first.
+    near = values.join(targets, same & (F.col("_v") <= F.col("_high"))).groupBy(
+        *keys, "_n", "_q", "_r", F.when(F.col("_v") >= F.col("_low"), F.col("_v")).alias("_v")
+    ).agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*keys, "_q").orderBy(F.asc_nulls_first("_v"))
+    upto = F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = near.withColumn("_upto", upto).where((F.col("_upto") >= F.col("_r")) & (F.col("_upto") - F.col("_c") < F.col("_r")))
+    sure = F.when(F.col("_v").isNull(), F.raise_error(F.lit("the quantile summary missed a rank"))).otherwise(F.col("_v"))
+    return found.groupBy(*keys, F.col("_n").alias(count_name)).agg(
+        *(F.min(F.when(F.col("_q") == name, sure)).alias(name) for name in quantiles)
+    )

@@ -335,12 +335,9 @@ def reference_unit_drift(cur: DataFrame, chip_id: str = REFERENCE_CHIP_ID) -> Da
     rows = cur.where((F.col("chip_id") == F.lit(chip_id)) & F.col("event_date").isNotNull())
     daily = rows.groupBy("fab", "test_type", "event_date").agg(
         M.rows().alias("tests"), *M.exact_mean_parts("measurement", "_m")
-    ).withColumn("avg_measurement", M.exact_mean_from_parts("_m"))
-    overall = rows.groupBy("fab", "test_type").agg(*M.exact_mean_parts("measurement", "_o")).withColumn(
-        "_overall", M.exact_mean_from_parts("_o")
-    ).select(F.col("fab").alias("_fab"), F.col("test_type").alias("_tt"), "_overall")
-    cond = (daily["fab"].eqNullSafe(overall["_fab"])) & (daily["test_type"].eqNullSafe(overall["_tt"]))
-    out = daily.join(overall, cond, "left")
+    )
+    out = daily.withColumns(M.merged_mean_parts("_m", "_o", Window.partitionBy("fab", "test_type")))
+    out = out.withColumns({"avg_measurement": M.exact_mean_from_parts("_m"), "_overall": M.exact_mean_from_parts("_o")})
     finite = ~F.isnan("avg_measurement") & ~F.isnan("_overall") & (F.abs("avg_measurement") != float("inf")) & (
         F.abs("_overall") != float("inf")
     )
