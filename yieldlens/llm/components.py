@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     then every smaller one, is tied to the smallest node of the
     neighbourhood.  The number of rounds grows with the logarithm of the
     component size.  Each round works on (node, smallest) pairs by joins, so
-    no neighbourhood is gathered in one place, and is written to the shared
-    folder.  `edges` has two columns of one type; self-links don't matter.
+    no neighbourhood is gathered in one place.  What the joins read is written
+    to the shared folder first, so that Spark can split a node with very many
+    neighbours over several tasks.  `edges` has two columns of one type; self-links don't matter.
     """
     a, b = (F.col(c) for c in edges.columns)
     edges = edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
@@ -29,9 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (now := _state(edges)) != before and now[0]:
         before = now
         both = edges.select("hi", "lo").union(edges.select("lo", "hi")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
-        least = larger.groupBy("hi").agg(F.min("lo").alias("m"))
+        least = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "components-least")
+        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        larger = stored(larger.distinct(), "components-larger")
+        least = stored(larger.groupBy("hi").agg(F.min("lo").alias("m")), "components-least")
         tied = larger.join(least, "hi").select(
             F.explode(F.array(F.struct("hi", "m"), F.struct(F.col("lo").alias("hi"), "m"))).alias("e")
         )

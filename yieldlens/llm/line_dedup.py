@@ -76,7 +76,9 @@ def drop_repeated_lines(
         rows.mapInArrow(lambda b: _keys(b, min_chars), f"id {kind}, digest bigint, line binary, places array<int>"),
         "line-keys",
     )
-    common = lines.groupBy("line").count().where(F.col("count") >= min_docs).select("line")
+    # Stored, so that both sides of the join come straight from files and Spark
+    # can split the rows of a very common line over several tasks.
+    common = stored(lines.groupBy("line").count().where(F.col("count") >= min_docs).select("line"), "common-lines")
     # Copies of a row (same id and text) ask for the same positions.
     dropped = lines.join(common, "line").groupBy("id", "digest").agg(
         F.array_distinct(F.flatten(F.collect_set("places"))).alias("places")

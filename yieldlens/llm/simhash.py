@@ -185,6 +185,8 @@ def near_duplicate_groups(
     labels = nodes.join(labels, nodes["bits"] == labels["node"], "left").select(
         nodes["bits"].alias("label_bits"), F.coalesce("smallest", "first_id").alias("component_id")
     )
+    # Stored, so that Spark can split the rows of a very common fingerprint.
+    labels = stored(labels, "simhash-labels")
     out = prints.join(labels, prints["bits"] == labels["label_bits"])
     return out.select(id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

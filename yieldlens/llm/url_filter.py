@@ -118,7 +118,8 @@ def judge_urls(
     seeds = ruled.where("host != ''").groupBy("host").agg(
         F.count_if(F.col("verdict") == "allow").alias("good"), F.count_if(F.col("verdict") == "block").alias("bad")
     )
-    scores = spread(host_links(rows, "html"), seeds).withColumnRenamed("host", "scored_host")
+    # Stored, so that Spark can split the pages of a very large host.
+    scores = stored(spread(host_links(rows, "html"), seeds).withColumnRenamed("host", "scored_host"), "host-scores")
     host, path = host_of(pages[url_col]), path_of(pages[url_col])
     out = pages.join(scores, host == scores["scored_host"], "left")
     found = matching_rule(host, path, allow, block)
