@@ -125,8 +125,20 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mix(docs).columns == docs.columns
 
 
-def test_water_filling_caps_and_shares():
-    assert mixing.water_fill({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 3) == {"a": 30, "b": 120, "c": 60}
+def test_water_filling_caps_and_shares(spark):
+    def targets(*rows):
+        sources = spark.createDataFrame(rows, "name string, size long, weight double")
+        return {r.name: r.target for r in mixing.water_fill(sources, 3).collect()}
+
+    assert targets(("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0), ("d", 0, 1.0)) == {"a": 30, "b": 120, "c": 60, "d": 0}
+    assert targets(("a", 10, 1.0), ("b", 90, 0.0)) == {"a": 30, "b": 0}
+
+
+def test_weights_are_dealt_in_order(spark):
+    names = [f"s{i:04}" for i in range(500)] + [None]
+    sources = spark.createDataFrame([(n,) for n in reversed(names)], "source_key string").repartition(7)
+    got = {r.source_key: r.weight for r in mixing.with_cycled_weights(sources, (5.0, 2.0, 1.0)).collect()}
+    assert got == {n: (5.0, 2.0, 1.0)[i % 3] for i, n in enumerate(names)}
 
 
 def test_fingerprints_estimate_weighted_jaccard(docs, texts):

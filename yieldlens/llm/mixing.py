@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from yieldlens.llm.tables import free_name, other_columns, stored
 
-# A mix names its sources one by one; more than this is a wrong column.
-MAX_SOURCES = 100_000
 _HALF = 1 << 16
 
 
@@ -31,26 +29,44 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def cycled_weights(sources: list[str | None], weights: tuple[float, ...]) -> dict[str | None, float]:
-    """The weights dealt in turn to the sources in code-point order, a
-    missing source last."""
-    ranked = sorted(sources, key=lambda s: (s is None, s or ""))
-    return {s: weights[i % len(weights)] for i, s in enumerate(ranked)}
+def with_cycled_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """`sources` with `weight`: the weights dealt in turn to the values of
+    `source_key` in code-point order, a missing one last."""
+    # The ids number the rows of each sorted partition from 0, from bit 33 on
+    # the partitions.
+    placed = sources.orderBy(F.asc_nulls_last("source_key")).withColumn("place", F.monotonically_increasing_id())
+    placed = stored(placed, "mixing-sources").withColumn("range", F.shiftright("place", 33))
+    ranges = placed.groupBy(F.col("range").alias("range_no")).agg(F.count(F.lit(1)).alias("held"))
+    before = F.coalesce(F.sum("held").over(Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = placed.join(F.broadcast(ranges.select("range_no", before.alias("before"))), F.col("range") == F.col("range_no"))
+    turn = (F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))) % len(weights)
+    dealt = F.array(*(F.lit(float(w)) for w in weights))
+    return placed.select(*sources.columns, F.get(dealt, turn.cast("int")).alias("weight"))
 
 
-def water_fill(sizes: Mapping, weights: Mapping, max_epochs: float) -> dict:
-    """Target size of each source: its share of the total size by weight,
-    capped at `max_epochs` times its own size."""
-    targets, open_, left = {}, {s for s in sizes if weights[s] > 0}, float(sum(sizes.values()))
-    while open_:
-        level = left / sum(weights[s] for s in open_)
-        full = {s for s in open_ if weights[s] * level >= max_epochs * sizes[s]}
-        if not full:
+def water_fill(sources: DataFrame, max_epochs: float) -> DataFrame:
+    """`sources` (with `size` and `weight`) with `target`: the source's share
+    of the total size by weight, capped at `max_epochs` times its own size.
+
+    Each round sets the level, the target for each unit of weight, at what the
+    sources below their cap share; it rises until no further one is full.
+    """
+    cap = F.col("size") * float(max_epochs)
+    level, full = 0.0, -1
+    while True:
+        is_full = (F.col("weight") <= 0) | (F.col("weight") * level >= cap)
+        # Sums of decimals don't depend on the order of the rows.
+        now = sources.agg(
+            F.sum("size").alias("all"),
+            F.count_if(is_full).alias("full"),
+            F.sum(F.when(is_full & (F.col("weight") > 0), F.col("size"))).alias("held"),
+            F.sum(F.when(~is_full, F.col("weight").cast("decimal(28,12)"))).alias("open"),
+        ).first()
+        if now["full"] == full or not now["open"]:
             break
-        targets |= {s: max_epochs * float(sizes[s]) for s in full}
-        left -= sum(targets[s] for s in full)
-        open_ -= full
-    return {s: 0.0 for s in sizes} | targets | {s: weights[s] * level for s in open_}
+        full, level = now["full"], (now["all"] - max_epochs * (now["held"] or 0)) / float(now["open"])
+    target = cap if not now["open"] else F.least(F.col("weight") * level, cap)
+    return sources.withColumn("target", F.when(F.col("weight") > 0, target).otherwise(0.0))
 
 
 def _cuts(rows: DataFrame, bucket: str, wanted: str) -> DataFrame:
@@ -95,26 +111,31 @@ def mix_plan(
         ).drop("hash"),
         "mixing-sizes",
     )
-    found = rows.groupBy("source_key").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"{source_col} has more than {MAX_SOURCES} values")
-    sizes = {r.source_key: r.size for r in found}
-    if not isinstance(weights, Mapping):
-        weights = cycled_weights(list(sizes), weights)
-    targets = water_fill(sizes, {s: float(weights.get(s, 0)) for s in sizes}, max_epochs)
-    plan = []
-    for source, size in sizes.items():
-        whole = min(int(targets[source] // size), max_epochs) if size else 0
-        # Half a word below, so rounding never asks for one more document.
-        plan.append((source, size, targets[source], whole, max(0.0, targets[source] - whole * size - 0.5)))
-    kind = rows.schema["source_key"].dataType.simpleString()
-    plan = spark.createDataFrame(plan, f"source_name {kind}, source_size bigint, target double, whole int, part double")
-    rows = rows.join(F.broadcast(plan), F.col("source_key").eqNullSafe(F.col("source_name"))).drop("source_name")
+    sources = stored(rows.groupBy("source_key").agg(F.sum("size").alias("size")), "mixing-sources")
+    if isinstance(weights, Mapping):
+        kind = rows.schema["source_key"].dataType.simpleString()
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], f"name {kind}, weight double")
+        sources = sources.join(given, F.col("source_key").eqNullSafe(F.col("name")), "left").drop("name")
+        sources = stored(sources.fillna(0.0, ["weight"]), "mixing-weights")
+    else:
+        sources = stored(with_cycled_weights(sources, weights), "mixing-weights")
+    whole = F.coalesce(F.least(F.floor(F.try_divide("target", "size")), F.lit(max_epochs)), F.lit(0)).cast("int")
+    # Half a word below, so rounding never asks for one more document.
+    part = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("size") - 0.5)
+    plan = water_fill(sources, max_epochs).withColumn("whole", whole).select(
+        F.col("source_key").alias("source_name"), F.col("size").alias("source_size"), "target", "whole", part.alias("part")
+    )
+
+    def with_source(rows: DataFrame, side: DataFrame, name: str) -> DataFrame:
+        """Join one row per source, stored so that Spark knows its size: it
+        then broadcasts a short list and splits a large source otherwise."""
+        return rows.join(stored(side, "mixing-plan"), F.col("source_key").eqNullSafe(F.col(name)), "left").drop(name)
 
     def with_cut(rows: DataFrame, cuts: DataFrame, name: str) -> DataFrame:
         cuts = cuts.select(F.col("source_key").alias("cut_key"), *(F.col(c).alias(f"{name}_{c}") for c in ("cut", "rest", "all")))
-        return rows.join(F.broadcast(cuts), F.col("source_key").eqNullSafe(F.col("cut_key")), "left").drop("cut_key")
+        return with_source(rows, cuts, "cut_key")
 
+    rows = with_source(rows, plan, "source_name")
     rows = with_cut(rows, _cuts(rows.where("part > 0"), "high", "part"), "high")
     rows = with_cut(rows, _cuts(rows.where("high = high_cut"), "low", "high_rest"), "low")
     more = F.expr("high < high_cut or high = high_cut and (low < low_cut or low = low_cut and low_all)")
