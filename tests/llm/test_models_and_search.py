@@ -4,6 +4,7 @@ made-up rows."""
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from yieldlens.llm import language_id, top_k, toxicity, url_filter
@@ -50,7 +51,9 @@ def test_toxicity_of_insults_that_few_texts_hold():
     assert sum((model.score(made[i]) >= 0.5) == i % 2 for i in range(800, 1000)) >= 180
 
 
-def test_top_k_matches_all_pairs(spark):
+@pytest.mark.parametrize("block", [top_k.DATA_BLOCK, 60])
+def test_top_k_matches_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(top_k, "DATA_BLOCK", block)
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(5, 8))
     vectors = [(centres[i % 5] + 0.1 * draw.normal(size=8)).tolist() for i in range(900)]
@@ -67,6 +70,15 @@ def test_top_k_matches_all_pairs(spark):
     assert top_k.top_k(data.where("false"), F.lit(True)).count() == 0
 
 
+def test_top_k_visits_few_cells_of_clustered_vectors(spark):
+    draw = np.random.default_rng(5)
+    centres = 1000.0 * np.eye(8)
+    rows = [(i, (centres[i % 8] + draw.normal(size=8)).astype(int).tolist(), i % 8) for i in range(400)]
+    queries = spark.createDataFrame([(*r, 990_000) for r in rows], "id long, vector array<long>, cell int, least long")
+    assert top_k._promising_cells(queries, centres, np.full(8, 5.0)).count() == 0
+    assert top_k._promising_cells(queries, centres, np.full(8, 1000.0)).count() == 400 * 7
+
+
 def test_urls(spark):
     link = '<a href="http://good.org/">x</a><a href=\'//bad.net/x\'>y</a>'
     rows = [
