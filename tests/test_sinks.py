@@ -115,6 +115,17 @@ def test_incremental_days_equal_full_and_rerun_is_idempotent(spark, inputs, tmp)
     assert left == validate(few, inputs.fabs).count()
 
 
+def test_a_days_run_reads_only_that_days_files(spark, inputs, tmp, monkeypatch):
+    read = []
+
+    def files_of(spark, raw_day, *_):
+        read.append({r.file for r in raw_day.select(F.input_file_name().alias("file")).distinct().collect()})
+
+    monkeypatch.setattr(curation, "curate_day", files_of)
+    curation.curate_by_day(spark, inputs.raw, inputs.families, inputs.fabs, f"{tmp}/cur", f"{tmp}/dlq")
+    assert len(read) > 1 and sum(map(len, read)) == len(set().union(*read))
+
+
 def test_new_day_rewrites_no_file(spark, inputs, tmp):
     days = curation.landing_days(inputs.raw)[:2]
     for day in days:
