@@ -113,5 +113,12 @@ def test_blocks_of_a_long_text_share_their_edges(monkeypatch):
     assert +found == Counter(whole) and len(whole) > 500
 
 
+def test_only_phrases_found_frequent_are_spelled():
+    none = collocations.np.zeros(1024, "u1")
+    words = collocations.words_of(b"new york city. new york")
+    spelled = collocations.ShardCounter(none, None)._batch("en", words)
+    assert spelled["phrase"].to_pylist() == [""] and spelled["n"].to_pylist() == [5]
+
+
 def test_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], DOCS)).count() == 0

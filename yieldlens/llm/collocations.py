@@ -8,9 +8,10 @@ being counted.  Each phrase is done after one full cycle of shards, wherever in
 the cycle it joined, and is then left out.  Counting ends when a full cycle
 brings no new frequent phrase.
 
-Tasks learn which phrases are frequent from a bitmap of fixed size over their
-hashes.  Two phrases that share a bit only cause extra counting; counts are kept
-by the phrases' own words and are exact.
+Until then phrases are counted by their hashes, as most are rare.  Tasks
+learn which are frequent from a bitmap of fixed size over these hashes.  Two
+phrases that share a hash or a bit only cause extra counting: a last pass counts
+the phrases found, and those of LONGEST words, by their own words.
 """
 
 from __future__ import annotations
@@ -50,19 +51,22 @@ def words_of(text: bytes) -> list[bytes]:
 class ShardCounter:
     """Counts one shard's active phrases.
 
-    `frequent` has the bits of all phrases found frequent so far, `before` those
-    known when this shard was last read (None in the first cycle): what was
-    active then has been counted.
+    With `spell` these are the phrases whose bits are set in `frequent`, and those
+    of LONGEST words whose two parts are; they are counted by their words.
+
+    Without it they are the shorter phrases whose two parts have their bits set,
+    counted by key.  `before` has the bits known when this shard was last read
+    (None in the first cycle): what was active then has been counted.
     """
 
-    def __init__(self, frequent: np.ndarray, before: np.ndarray | None):
-        self.frequent, self.before = frequent, before
+    def __init__(self, frequent: np.ndarray, before: np.ndarray | None, spell: bool = True):
+        self.frequent, self.before, self.spell = frequent, before, spell
 
     def count(self, lang: str, words: list[bytes], old: int = 0) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
-        """Per length, the active phrases that end after the first `old` words,
-        with their keys and counts.  A phrase's key is a hash that grows out of
-        those of its first part and its last word; its code among these words
-        is exact."""
+        """Per length, the active phrases that end after the first `old` words
+        (none without `spell`), with their keys and counts.  A phrase's key is a
+        hash that grows out of those of its first part and its last word; its
+        code among these words is exact."""
         seed = xxhash.xxh64_intdigest(lang, 42)
         index = dict.fromkeys([BREAK, *words])
         index = dict(zip(index, range(len(index))))
@@ -73,11 +77,15 @@ class ShardCounter:
         keys, codes, width = word_keys[at], ids[at], bits
         if self.before is None:
             counts = np.bincount(ids[old:], minlength=len(index))
-            some = np.flatnonzero(counts[1:]) + 1
-            listed = [*index]
-            yield [listed[i] for i in some.tolist()], own_keys[some], counts[some]
+            counts[0] = 0
+            listed = [*index] if self.spell else []
+            if self.spell:
+                yield [b""], np.zeros(1, np.uint64), counts.sum(keepdims=True)
+                counts[~_is_set(self.frequent, own_keys)] = 0
+            some = np.flatnonzero(counts)
+            yield [listed[i] for i in some.tolist()] if self.spell else [], own_keys[some], counts[some]
         active = np.ones(len(at), bool)  # was so when this shard was last read
-        for length in range(2, LONGEST + 1):
+        for length in range(2, LONGEST + self.spell):
             # Neighbouring starts hold the two parts of a longer phrase.
             now = _is_set(self.frequent, keys)
             pair = np.flatnonzero((np.diff(at) == 1) & now[:-1] & now[1:])
@@ -89,9 +97,14 @@ class ShardCounter:
             at = at[pair]
             keys = (keys[pair] * _MULTIPLIER) ^ (word_keys[at + length - 1] >> np.uint64(1))
             keys ^= keys >> np.uint64(32)
+            if not self.spell:
+                yield [], *np.unique(keys[new], return_counts=True)
+                continue
             if width + bits > 63:
                 codes, width = np.unique(codes, return_inverse=True)[1], bits
             codes, width = codes[pair] << bits | ids[at + length - 1], width + bits
+            if length < LONGEST:
+                new &= _is_set(self.frequent, keys)
             _, first, counts = np.unique(codes[new], return_index=True, return_counts=True)
             yield [b" ".join(words[i : i + length]) for i in at[new][first].tolist()], keys[new][first], counts
 
@@ -123,12 +136,15 @@ class ShardCounter:
             start, carried = end, words[1 - LONGEST :]
 
     def _batch(self, lang: str, words: list[bytes], old: int = 0) -> pa.RecordBatch:
-        """Phrases, keys and counts; the empty phrase counts all words."""
+        """Phrases, keys and counts, where the empty phrase counts all words; or
+        keys, counts and lengths."""
         phrases, keys, counts = map(list, zip(*self.count(lang, words, old)))
-        if self.before is None:
-            phrases, keys, counts = [[b""], *phrases], [np.zeros(1, np.uint64), *keys], [[counts[0].sum()], *counts]
-        phrases = pa.array(chain.from_iterable(phrases), pa.binary()).cast(pa.string())
+        found = [*map(len, keys)]
         keys, counts = np.concatenate(keys).view(np.int64), np.concatenate(counts).astype(np.int64)
+        if not self.spell:
+            sizes = np.repeat(np.arange(LONGEST - len(found), LONGEST, dtype=np.int32), found)
+            return pa.record_batch([pa.array(keys), pa.array(counts), pa.array(sizes)], names=["key", "n", "size"])
+        phrases = pa.array(chain.from_iterable(phrases), pa.binary()).cast(pa.string())
         langs = pa.repeat(lang, len(phrases)).cast(pa.string())
         return pa.record_batch([langs, phrases, pa.array(keys), pa.array(counts)], names=["lang", "phrase", "key", "n"])
 
@@ -157,22 +173,23 @@ def frequent_phrases(docs: DataFrame, min_count: int, shards: int = 2, filter_bi
     dealt.write.partitionBy("shard").parquet(folder)
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
     totals, known = None, [np.zeros((1 << filter_bits) // 8, np.uint8)]
-    for step in range(shards * (LONGEST + 1)):
-        counter = ShardCounter(known[-1], known[0] if step >= shards else None)
+    for step in range(shards * LONGEST):
+        counter = ShardCounter(known[-1], known[0] if step >= shards else None, spell=False)
         shard = dealt.where(F.col("shard") == step % shards).select("lang", "text")
-        found = shard.mapInArrow(counter, "lang string, phrase string, key bigint, n bigint").withColumn("since", F.lit(step))
+        found = shard.mapInArrow(counter, "key bigint, n bigint, size int").withColumn("since", F.lit(step))
         found = found if totals is None else totals.union(found)
-        found = found.groupBy("lang", "phrase").agg(F.min("key").alias("key"), F.sum("n").alias("n"), F.min("since").alias("since"))
+        found = found.groupBy("key").agg(F.sum("n").alias("n"), F.min("size").alias("size"), F.min("since").alias("since"))
         # A phrase that has been through a full cycle keeps its count.
         totals = stored(found.where((F.col("n") >= min_count) | (F.col("since") > step - shards + 1)), "phrases")
-        # The longest phrases lead to no others.
-        parts = totals.where((F.col("n") >= min_count) & (F.size(F.split("phrase", " ")) < LONGEST))
-        known.append(_bitmap(parts, filter_bits))
+        # The longest of these phrases lead to no others that are counted here.
+        known.append(_bitmap(totals.where((F.col("n") >= min_count) & (F.col("size") < LONGEST - 1)), filter_bits))
         if len(known) > shards:
             if np.array_equal(known[-1], known[-1 - shards]):
                 break
             known = known[-1 - shards :]
-    return totals.where(F.col("n") >= min_count).select("lang", "phrase", "n")
+    counter = ShardCounter(_bitmap(totals.where(F.col("n") >= min_count), filter_bits), None)
+    found = dealt.select("lang", "text").mapInArrow(counter, "lang string, phrase string, key bigint, n bigint")
+    return stored(found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrases")
 
 
 def _sub_phrase(first: Column, length: Column) -> Column:
